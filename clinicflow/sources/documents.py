@@ -23,7 +23,7 @@ JSON_LINE = "json-line"
 _LINE_BREAK = r"\r\n|\n|\r"
 
 
-def _ndjson_parsed(lines: DataFrame) -> DataFrame:
+def parsed_ndjson_documents(lines: DataFrame) -> DataFrame:
     selected = lines.where(has_suffix(F.col("source_file"), ".ndjson")).where(~is_blank(F.col("line_text")))
     return selected.select(
         "source_file",
@@ -35,7 +35,7 @@ def _ndjson_parsed(lines: DataFrame) -> DataFrame:
     )
 
 
-def _json_parsed(files: DataFrame) -> DataFrame:
+def parsed_json_documents(files: DataFrame) -> DataFrame:
     """Whole-file documents, or line documents for a ``.json`` file that holds
     newline-delimited JSON. The whole text is parsed once; lines are split only for
     files whose whole text is not one JSON value."""
@@ -78,13 +78,13 @@ def _json_parsed(files: DataFrame) -> DataFrame:
 
 def parsed_documents(landing: Landing) -> DataFrame:
     """All documents of both landing shapes with their parsed values (NULL if invalid)."""
-    return _ndjson_parsed(landing.lines).unionByName(_json_parsed(landing.files))
+    return parsed_ndjson_documents(landing.lines).unionByName(parsed_json_documents(landing.files))
 
 
 def ndjson_documents(lines: DataFrame) -> DataFrame:
     """One row per non-blank line of a ``.ndjson`` file, repeats kept:
     ``source_file, line_number, doc_text, is_valid``."""
-    return _ndjson_parsed(lines).select(
+    return parsed_ndjson_documents(lines).select(
         "source_file",
         F.col("position").alias("line_number"),
         "doc_text",
@@ -96,7 +96,7 @@ def json_documents(files: DataFrame) -> DataFrame:
     """Documents of ``.json`` files: the whole file when it is one JSON value, each
     non-blank line when the file is line-delimited, else one invalid document:
     ``source_file, doc_index, doc_text, is_valid``."""
-    return _json_parsed(files).select(
+    return parsed_json_documents(files).select(
         "source_file",
         F.col("position").alias("doc_index"),
         "doc_text",

@@ -9,7 +9,7 @@ second element is the sentinel and there is no third element.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters that Python's str.strip() removes: the white space around a document.
@@ -39,17 +39,34 @@ def is_blank(text: Column) -> Column:
     return strip_ws(text) == F.lit("")
 
 
+def wrap_for_parse(text: Column) -> Column:
+    """``text`` parsed inside ``[text, sentinel]``; pass the result to ``unwrap``."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _SENTINEL_JSON + "]")))
+
+
+def unwrap(wrapped: Column) -> Column:
+    """The document's value when the wrapped parse consumed exactly one JSON value."""
+    complete = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL_VALUE)) & F.try_variant_get(
+        wrapped, "$[2]", "variant"
+    ).isNull()
+    return F.when(complete, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def parse_strict(text: Column) -> Column:
     """The Variant value of ``text`` when it is exactly one JSON value, else NULL.
 
     Rejected: trailing text, several values, a byte-order mark, duplicate object keys,
     single-quoted strings, NaN and other non-standard tokens.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _SENTINEL_JSON + "]")))
-    complete = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL_VALUE)) & F.try_variant_get(
-        wrapped, "$[2]", "variant"
-    ).isNull()
-    return F.when(complete, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return unwrap(wrap_for_parse(text))
+
+
+def parse_once(df: DataFrame, text: Column, name: str = "value") -> DataFrame:
+    """``df`` with column ``name`` = ``parse_strict(text)``, the parse evaluated once
+    per row. The parse runs inside a one-element generator: the optimizer cannot push
+    a filter on the parsed value below it and so cannot repeat the parse there."""
+    wrapped = df.select("*", F.inline(F.array(F.struct(wrap_for_parse(text).alias("_wrapped")))))
+    return wrapped.withColumn(name, unwrap(F.col("_wrapped"))).drop("_wrapped")
 
 
 def node(v: Column, path: str) -> Column:

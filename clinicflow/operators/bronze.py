@@ -72,8 +72,8 @@ def unbundle(documents: DataFrame, hash_mode: str = "python") -> DataFrame:
         "landed_at",
         "is_bundle",
         "hashes",
-        F.posexplode("items").alias("pos", "item"),
-    )
+        F.posexplode_outer("items").alias("pos", "item"),
+    ).where(F.col("pos").isNotNull())
     resource = F.when(F.col("is_bundle"), node(F.col("item"), "$.resource")).otherwise(F.col("item"))
     rows = exploded.select(
         "source_file",

@@ -111,7 +111,7 @@ def duplicate_resource_check(bronze: DataFrame) -> DataFrame:
     return repeated_keys(bronze, ["resource_type", "resource_id"])
 
 
-def referential_integrity_check(silver: dict[str, DataFrame]) -> DataFrame:
+def referential_integrity_check(silver) -> DataFrame:
     """Clinical rows citing an encounter that is present but unknown; a NULL or empty
     reference passes. Evidence is the whole row as JSON."""
     encounter = silver["silver_encounter"]
@@ -140,20 +140,29 @@ class QualityRun:
     violations: dict[str, DataFrame]
 
 
-def run_checks(bronze: DataFrame, silver: dict[str, DataFrame], as_of: dt.date) -> QualityRun:
-    patient = silver["silver_patient"]
-    return QualityRun(
-        violations={
-            "patient_id_not_null": patient_id_not_null(patient),
-            "patient_birth_date_valid": patient_birth_date_valid(patient, as_of),
-            "encounter_has_patient": encounter_has_patient(silver["silver_encounter"], patient),
-            "condition_has_patient": condition_has_patient(silver["silver_condition"], patient),
-            "observation_has_code": observation_has_code(silver["silver_observation"]),
-            "claim_amount_non_negative": claim_amount_non_negative(silver["silver_claim"]),
-            "duplicate_resource_check": duplicate_resource_check(bronze),
-            "referential_integrity_check": referential_integrity_check(silver),
-        }
-    )
+def run_check(name: str, bronze: DataFrame, silver, as_of: dt.date) -> DataFrame:
+    """The violating rows of one check; reads only the tables that check needs."""
+    if name == "patient_id_not_null":
+        return patient_id_not_null(silver["silver_patient"])
+    if name == "patient_birth_date_valid":
+        return patient_birth_date_valid(silver["silver_patient"], as_of)
+    if name == "encounter_has_patient":
+        return encounter_has_patient(silver["silver_encounter"], silver["silver_patient"])
+    if name == "condition_has_patient":
+        return condition_has_patient(silver["silver_condition"], silver["silver_patient"])
+    if name == "observation_has_code":
+        return observation_has_code(silver["silver_observation"])
+    if name == "claim_amount_non_negative":
+        return claim_amount_non_negative(silver["silver_claim"])
+    if name == "duplicate_resource_check":
+        return duplicate_resource_check(bronze)
+    if name == "referential_integrity_check":
+        return referential_integrity_check(silver)
+    raise KeyError(name)
+
+
+def run_checks(bronze: DataFrame, silver, as_of: dt.date) -> QualityRun:
+    return QualityRun(violations={name: run_check(name, bronze, silver, as_of) for name, _ in CHECKS})
 
 
 def quality_failed_records(run: QualityRun, config: RunConfig) -> DataFrame:

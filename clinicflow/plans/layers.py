@@ -8,7 +8,8 @@ Catalyst plans each table when it is written or collected. The stage jobs in
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +17,8 @@ from clinicflow.config import RunConfig
 from clinicflow.operators import bronze as B
 from clinicflow.operators import gold as G
 from clinicflow.operators import quality as Q
-from clinicflow.operators.omop import omop_tables
-from clinicflow.operators.silver import public, silver_tables
+from clinicflow.operators.omop import MAPPERS, OMOP_SOURCES
+from clinicflow.operators.silver import SILVER_TABLES, SOURCE_TYPES, public, silver_table
 from clinicflow.sources.documents import parsed_documents
 from clinicflow.sources.landing import Landing
 
@@ -33,25 +34,40 @@ GOLD_TABLES = [
 ]
 
 
-def gold_tables(silver: dict[str, DataFrame], as_of: dt.date) -> dict[str, DataFrame]:
-    """The six Gold tables (default options) from Silver tables with source order."""
-    latest = G.latest_patient_record(silver["silver_patient"])
-    linked = G.patient_linked_condition(silver["silver_condition"])
-    return {
-        "gold_patient_summary": G.gold_patient_summary(
-            latest,
+def gold_table(silver: Mapping, name: str, as_of: dt.date) -> DataFrame:
+    """One Gold table (default options) from Silver tables with source order; only the
+    Silver tables it needs are read."""
+    def latest():
+        return G.latest_patient_record(silver["silver_patient"])
+
+    def linked():
+        return G.patient_linked_condition(silver["silver_condition"])
+
+    if name == "gold_patient_summary":
+        return G.gold_patient_summary(
+            latest(),
             silver["silver_condition"],
             silver["silver_encounter"],
             silver["silver_medication"],
             silver["silver_claim"],
             as_of,
-        ),
-        "gold_condition_prevalence": G.gold_condition_prevalence(silver["silver_condition"], latest, as_of),
-        "gold_encounter_utilization": G.gold_encounter_utilization(silver["silver_encounter"]),
-        "gold_claim_cost_summary": G.gold_claim_cost_summary(silver["silver_claim"], linked),
-        "gold_medication_usage": G.gold_medication_usage(silver["silver_medication"], linked),
-        "gold_population_health_cohort": G.gold_population_health_cohort(latest, silver["silver_condition"], as_of),
-    }
+        )
+    if name == "gold_condition_prevalence":
+        return G.gold_condition_prevalence(silver["silver_condition"], latest(), as_of)
+    if name == "gold_encounter_utilization":
+        return G.gold_encounter_utilization(silver["silver_encounter"])
+    if name == "gold_claim_cost_summary":
+        return G.gold_claim_cost_summary(silver["silver_claim"], linked())
+    if name == "gold_medication_usage":
+        return G.gold_medication_usage(silver["silver_medication"], linked())
+    if name == "gold_population_health_cohort":
+        return G.gold_population_health_cohort(latest(), silver["silver_condition"], as_of)
+    raise KeyError(name)
+
+
+def gold_tables(silver: Mapping, as_of: dt.date) -> dict[str, DataFrame]:
+    """The six Gold tables."""
+    return {name: gold_table(silver, name, as_of) for name in GOLD_TABLES}
 
 
 def quality_tables(
@@ -67,53 +83,95 @@ def quality_tables(
     }
 
 
-@dataclass
+class LazyTables(Mapping):
+    """A read-only mapping whose DataFrames are built on first access."""
+
+    def __init__(self, names: list[str], make):
+        self._names = list(names)
+        self._make = make
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._built:
+            self._built[name] = self._make(name)
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
 class Layers:
-    """All tables of one load, as lazy DataFrames."""
+    """All tables of one load, as lazy DataFrames built on first use.
+
+    Each Silver table reads only the documents that may hold its resource types,
+    so it skips parsing the rest."""
+
+    def __init__(self, spark: SparkSession, landing: Landing, config: RunConfig, hash_mode: str = "python"):
+        self.spark = spark
+        self.landing = landing
+        self.config = config
+        self.hash_mode = hash_mode
+        self.silver = LazyTables(SILVER_TABLES, self._silver_table)
+        self._tables = LazyTables(TABLE_NAMES, self._table)
+        self._quality: dict[str, DataFrame] | None = None
+
+    @cached_property
+    def documents(self) -> DataFrame:
+        return parsed_documents(self.landing)
+
+    @cached_property
+    def resources(self) -> DataFrame:
+        return B.unbundle(self.documents, hash_mode=self.hash_mode)
+
+    @cached_property
+    def bronze(self) -> DataFrame:
+        """Bronze rows with the internal ``source_order`` and parsed ``resource``."""
+        return B.bronze_with_order(self.resources, self.config)
 
-    spark: SparkSession
-    config: RunConfig
-    documents: DataFrame
-    resources: DataFrame
-    bronze: DataFrame
-    rejected: DataFrame
-    silver: dict[str, DataFrame]
-    _cache: dict[str, DataFrame] = field(default_factory=dict)
+    @cached_property
+    def rejected(self) -> DataFrame:
+        return B.bronze_rejected_records(self.documents, self.resources, self.config)
 
     def bronze_public(self) -> DataFrame:
         return self.bronze.select(*B.BRONZE_COLUMNS)
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The 27 tables by name, internal columns removed."""
-        if not self._cache:
-            bronze = self.bronze_public()
-            out = {
-                "bronze_fhir_resources": bronze,
-                "bronze_rejected_records": self.rejected,
-                "bronze_ingestion_audit": B.bronze_ingestion_audit(bronze, self.config),
-            }
-            out.update({k: public(v) for k, v in self.silver.items()})
-            out.update(quality_tables(self.spark, bronze, self.silver, self.config))
-            out.update(omop_tables({k: public(v) for k, v in self.silver.items()}))
-            out.update(gold_tables(self.silver, self.config.as_of))
-            self._cache.update(out)
-        return dict(self._cache)
+    def _silver_table(self, name: str) -> DataFrame:
+        typed = B.unbundle(parsed_documents(self.landing, SOURCE_TYPES[name]), hash_mode="none")
+        return silver_table(B.bronze_with_order(typed, self.config), name)
+
+    @cached_property
+    def public_silver(self) -> Mapping:
+        return LazyTables(SILVER_TABLES, lambda name: public(self.silver[name]))
+
+    def _table(self, name: str) -> DataFrame:
+        if name == "bronze_fhir_resources":
+            return self.bronze_public()
+        if name == "bronze_rejected_records":
+            return self.rejected
+        if name == "bronze_ingestion_audit":
+            return B.bronze_ingestion_audit(self.bronze_public(), self.config)
+        if name in SILVER_TABLES:
+            return self.public_silver[name]
+        if name in QUALITY_TABLES:
+            if self._quality is None:
+                self._quality = quality_tables(self.spark, self.bronze_public(), self.silver, self.config)
+            return self._quality[name]
+        if name in OMOP_SOURCES:
+            return MAPPERS[name](self.public_silver[OMOP_SOURCES[name][0]])
+        return gold_table(self.silver, name, self.config.as_of)
+
+    def tables(self) -> Mapping:
+        """The 27 tables by name, internal columns removed, built on first access."""
+        return self._tables
 
 
 def build(spark: SparkSession, landing: Landing, config: RunConfig | None = None, hash_mode: str = "python") -> Layers:
-    config = config or RunConfig()
-    documents = parsed_documents(landing)
-    resources = B.unbundle(documents, hash_mode=hash_mode)
-    bronze = B.bronze_with_order(resources, config)
-    return Layers(
-        spark=spark,
-        config=config,
-        documents=documents,
-        resources=resources,
-        bronze=bronze,
-        rejected=B.bronze_rejected_records(documents, resources, config),
-        silver=silver_tables(bronze),
-    )
+    return Layers(spark, landing, config or RunConfig(), hash_mode)
 
 
 TABLE_NAMES = (

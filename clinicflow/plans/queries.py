@@ -60,7 +60,7 @@ def layers(spark: SparkSession, folder: str) -> Layers:
     return build(spark, read_landing_tables(spark, folder), CONFIG)
 
 
-def _silver(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def _silver(spark: SparkSession, folder: str):
     return layers(spark, folder).silver
 
 
@@ -157,7 +157,8 @@ silver_provider = _silver_query("silver_provider")
 def _check(name: str):
     def query(spark: SparkSession, folder: str) -> DataFrame:
         lay = layers(spark, folder)
-        return Q.run_checks(lay.bronze_public(), lay.silver, CONFIG.as_of).violations[name]
+        bronze = lay.bronze_public() if name == "duplicate_resource_check" else None
+        return Q.run_check(name, bronze, lay.silver, CONFIG.as_of)
 
     query.__name__ = name
     query.__doc__ = f"Violations of the {name} check."
@@ -208,7 +209,7 @@ omop_payer_plan_period = _omop_query("omop_payer_plan_period")
 
 
 def omop_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    return _omop_key_collisions({k: public(v) for k, v in _silver(spark, folder).items()})
+    return _omop_key_collisions(layers(spark, folder).public_silver)
 
 
 # Gold ----------------------------------------------------------------------------
@@ -283,7 +284,7 @@ def condition_concept_mapping(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmapped_source_codes(spark: SparkSession, folder: str) -> DataFrame:
-    silver = {k: public(v) for k, v in _silver(spark, folder).items()}
+    silver = layers(spark, folder).public_silver
     return _unmapped_source_codes(silver, read_vocabulary(spark, folder), CONFIG.as_of)
 
 

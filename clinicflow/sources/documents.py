@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.functions.json import is_blank, parse_strict, strip_ws
+from clinicflow.functions.json import is_blank, parse_once, parse_strict, strip_ws
 from clinicflow.sources.landing import Landing, has_suffix
 
 NDJSON = "ndjson"
@@ -23,29 +23,39 @@ JSON_LINE = "json-line"
 _LINE_BREAK = r"\r\n|\n|\r"
 
 
-def parsed_ndjson_documents(lines: DataFrame) -> DataFrame:
+def may_hold(text, types: list[str] | None):
+    """A superset test, cheap and exact: a document can only hold a resource of one of
+    ``types`` if its text holds the type name as a whole JSON string (``"Patient"``,
+    not the ``"Patient/..."`` of a reference) or uses a ``\\u`` escape."""
+    if not types:
+        return F.lit(True)
+    test = text.contains("\\u")
+    for t in types:
+        test = test | text.contains(f'"{t}"')
+    return test
+
+
+def parsed_ndjson_documents(lines: DataFrame, types: list[str] | None = None) -> DataFrame:
     selected = lines.where(has_suffix(F.col("source_file"), ".ndjson")).where(~is_blank(F.col("line_text")))
-    return selected.select(
+    selected = selected.where(may_hold(F.col("line_text"), types))
+    parsed = parse_once(selected, strip_ws(F.col("line_text")))
+    return parsed.select(
         "source_file",
         F.col("line_number").cast("int").alias("position"),
         F.col("line_text").alias("doc_text"),
-        parse_strict(strip_ws(F.col("line_text"))).alias("value"),
+        "value",
         F.lit(NDJSON).alias("doc_kind"),
         "landed_at",
     )
 
 
-def parsed_json_documents(files: DataFrame) -> DataFrame:
+def parsed_json_documents(files: DataFrame, types: list[str] | None = None) -> DataFrame:
     """Whole-file documents, or line documents for a ``.json`` file that holds
     newline-delimited JSON. The whole text is parsed once; lines are split only for
     files whose whole text is not one JSON value."""
-    selected = files.where(has_suffix(F.col("source_file"), ".json")).select(
-        "source_file",
-        "file_text",
-        "landed_at",
-        parse_strict(strip_ws(F.col("file_text"))).alias("whole"),
-    )
-    selected = selected.where(~is_blank(F.col("file_text")))
+    selected = files.where(has_suffix(F.col("source_file"), ".json")).where(~is_blank(F.col("file_text")))
+    selected = selected.where(may_hold(F.col("file_text"), types))
+    selected = parse_once(selected.select("source_file", "file_text", "landed_at"), strip_ws(F.col("file_text")), "whole")
     lines = F.split(F.col("file_text"), _LINE_BREAK)
     first_line = F.get(F.filter(lines, lambda x: ~is_blank(x)), 0)
     line_mode = F.col("whole").isNull() & parse_strict(strip_ws(first_line)).isNotNull()
@@ -76,9 +86,11 @@ def parsed_json_documents(files: DataFrame) -> DataFrame:
     )
 
 
-def parsed_documents(landing: Landing) -> DataFrame:
-    """All documents of both landing shapes with their parsed values (NULL if invalid)."""
-    return parsed_ndjson_documents(landing.lines).unionByName(parsed_json_documents(landing.files))
+def parsed_documents(landing: Landing, types: list[str] | None = None) -> DataFrame:
+    """All documents of both landing shapes with their parsed values (NULL if invalid).
+    With ``types``, only documents that may hold resources of those types (invalid
+    documents that do not name them are left out too)."""
+    return parsed_ndjson_documents(landing.lines, types).unionByName(parsed_json_documents(landing.files, types))
 
 
 def ndjson_documents(lines: DataFrame) -> DataFrame:

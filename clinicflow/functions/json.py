@@ -19,9 +19,12 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# The sentinel, written as JSON text (an escaped NUL keeps it out of real data).
+# The sentinels, written as JSON text (an escaped NUL keeps them out of real data).
 _SENTINEL_JSON = '"\\u0000end-of-document"'
 _SENTINEL_VALUE = "\u0000end-of-document"
+_SECOND_JSON = '"\\u0000second-end"'
+_SECOND_VALUE = "\u0000second-end"
+_MARK = "end-of-document"
 
 # A JSON string that holds a plain decimal number, such as "7.1" or "-12".
 PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
@@ -39,16 +42,29 @@ def is_blank(text: Column) -> Column:
     return strip_ws(text) == F.lit("")
 
 
-def wrap_for_parse(text: Column) -> Column:
+def wrap_for_parse(text: Column, sentinel: str = _SENTINEL_JSON) -> Column:
     """``text`` parsed inside ``[text, sentinel]``; pass the result to ``unwrap``."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _SENTINEL_JSON + "]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + sentinel + "]")))
 
 
-def unwrap(wrapped: Column) -> Column:
-    """The document's value when the wrapped parse consumed exactly one JSON value."""
-    complete = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL_VALUE)) & F.try_variant_get(
+def _closed_by(wrapped: Column, sentinel_value: str) -> Column:
+    return (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(sentinel_value)) & F.try_variant_get(
         wrapped, "$[2]", "variant"
     ).isNull()
+
+
+def _second_wrap(text: Column) -> Column:
+    """A second parse, needed only for text that spells out the first sentinel: text
+    that closes the array early would close it in both wraps at the same place, and
+    there the second sentinel is missing."""
+    return F.when(text.contains(_MARK), wrap_for_parse(text, _SECOND_JSON))
+
+
+def unwrap(wrapped: Column, second: Column | None = None) -> Column:
+    """The document's value when the wrapped parse consumed exactly one JSON value."""
+    complete = _closed_by(wrapped, _SENTINEL_VALUE)
+    if second is not None:
+        complete = complete & (second.isNull() | _closed_by(second, _SECOND_VALUE))
     return F.when(complete, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
@@ -58,15 +74,20 @@ def parse_strict(text: Column) -> Column:
     Rejected: trailing text, several values, a byte-order mark, duplicate object keys,
     single-quoted strings, NaN and other non-standard tokens.
     """
-    return unwrap(wrap_for_parse(text))
+    second = _second_wrap(text)
+    return unwrap(wrap_for_parse(text), F.when(text.contains(_MARK), F.coalesce(second, F.parse_json(F.lit("0")))))
 
 
 def parse_once(df: DataFrame, text: Column, name: str = "value") -> DataFrame:
     """``df`` with column ``name`` = ``parse_strict(text)``, the parse evaluated once
     per row. The parse runs inside a one-element generator: the optimizer cannot push
     a filter on the parsed value below it and so cannot repeat the parse there."""
-    wrapped = df.select("*", F.inline(F.array(F.struct(wrap_for_parse(text).alias("_wrapped")))))
-    return wrapped.withColumn(name, unwrap(F.col("_wrapped"))).drop("_wrapped")
+    parts = F.struct(
+        wrap_for_parse(text).alias("_wrapped"),
+        F.when(text.contains(_MARK), F.coalesce(_second_wrap(text), F.parse_json(F.lit("0")))).alias("_second"),
+    )
+    wrapped = df.select("*", F.inline(F.array(parts)))
+    return wrapped.withColumn(name, unwrap(F.col("_wrapped"), F.col("_second"))).drop("_wrapped", "_second")
 
 
 def node(v: Column, path: str) -> Column:

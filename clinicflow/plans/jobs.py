@@ -27,9 +27,19 @@ RUN_TABLE_COUNTS = "run_table_counts"
 RUN_SUMMARY = "run_summary"
 
 
+STORED_BRONZE_SCHEMA = (
+    "batch_id string, source_file string, resource_id string, raw_resource_json string, raw_hash string, "
+    "parse_status string, ingested_at timestamp, "
+    "source_order struct<source_file:string,position:int,entry_index:int>, resource_type string"
+)
+
+
+PARTITIONED = {"bronze_fhir_resources": STORED_BRONZE_SCHEMA}
+
+
 def stored_bronze(store: TableStore) -> DataFrame:
     """Stored Bronze with its columns in table order (the partition column last on disk)."""
-    return store.read("bronze_fhir_resources").select(*B.BRONZE_COLUMNS, B.ORDER)
+    return store.read("bronze_fhir_resources", STORED_BRONZE_SCHEMA).select(*B.BRONZE_COLUMNS, B.ORDER)
 
 
 def stored_silver(store: TableStore) -> dict[str, DataFrame]:
@@ -54,7 +64,7 @@ def bronze_ingest_job(
         documents.unpersist()
     audit = B.bronze_ingestion_audit(stored_bronze(store).select(*B.BRONZE_COLUMNS), config)
     store.write("bronze_ingestion_audit", audit)
-    return store.counts(BRONZE_TABLES)
+    return store.counts(BRONZE_TABLES, PARTITIONED)
 
 
 def silver_parse_job(spark: SparkSession, store: TableStore) -> DataFrame:
@@ -94,7 +104,7 @@ def gold_publish_job(spark: SparkSession, store: TableStore, config: RunConfig)
 
 def run_table_counts(spark: SparkSession, store: TableStore, config: RunConfig, source_path: str) -> DataFrame:
     """Row count of each of the 27 stored tables, written as ``run_table_counts``."""
-    counts = store.counts(TABLE_NAMES).select(
+    counts = store.counts(TABLE_NAMES, PARTITIONED).select(
         F.lit(config.batch_id).alias("batch_id"),
         F.lit(source_path).alias("source_path"),
         "table_name",

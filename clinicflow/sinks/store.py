@@ -29,12 +29,17 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.format(self.format).load(self.path(name))
-
-    def counts(self, names: list[str]) -> DataFrame:
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """A stored table; pass ``schema`` for partitioned tables that may be empty."""
+        reader = self.spark.read.format(self.format)
+        if schema:
+            reader = reader.schema(schema)
+        return reader.load(self.path(name))
+
+    def counts(self, names: list[str], schemas: dict[str, str] | None = None) -> DataFrame:
         """``table_name, row_count`` of stored tables, as one lazy union."""
-        parts = [self.read(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n in names]
+        schemas = schemas or {}
+        parts = [self.read(n, schemas.get(n)).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n in names]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

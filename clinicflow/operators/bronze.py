@@ -16,6 +16,7 @@ from clinicflow.functions.dates import timestamp_lit
 from clinicflow.functions.hashing import canonical_hashes, variant_hash
 from clinicflow.functions.json import is_object, json_string, node, text
 from clinicflow.sources.documents import JSON_FILE
+from clinicflow.sql import RESOURCES_CTE
 
 BRONZE_COLUMNS = [
     "batch_id",
@@ -241,3 +242,12 @@ def approx_ingestion_audit_by_type(bronze: DataFrame, rejected: DataFrame, rsd:
 def resources_of_type(bronze: DataFrame, resource_type: str) -> DataFrame:
     """Bronze rows of exactly one type (case-sensitive)."""
     return bronze.where(F.col("resource_type") == F.lit(resource_type))
+
+
+# Reference SQL: rows and distinct files per type, rejects as the NULL group.
+INGESTION_AUDIT_BY_TYPE_SQL = RESOURCES_CTE + """
+SELECT resource_type, count(DISTINCT source_file) AS file_count, count(*) AS record_count
+FROM (SELECT resource_type, source_file FROM typed WHERE resource_type IS NOT NULL
+      UNION ALL SELECT NULL, source_file FROM rejects)
+GROUP BY resource_type
+"""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from clinicflow.functions.dates import age_group, month_bucket
 from clinicflow.functions.money import as_money, cents, mean_of_cents, money_double
 from clinicflow.operators.bronze import ORDER
+from clinicflow.sql import CONDITIONS_CTE, RESOURCES_CTE
 
 PATIENT_COLUMNS = [
     "patient_id",
@@ -301,3 +302,34 @@ def gold_population_health_cohort(
     return patients.join(qualifying, "patient_id").select(
         "patient_id", "age_group", "gender", F.array_join(chosen, ", ").alias("cohort_reason")
     )
+
+
+# Reference SQL: encounters per month of their start text.
+GOLD_ENCOUNTER_UTILIZATION_SQL = RESOURCES_CTE + """
+SELECT substr(coalesce(nullif(json_extract_string(r, '$.period.start'), ''), 'unknown'), 1, 7) AS encounter_month,
+       count(*) AS encounter_count
+FROM typed WHERE resource_type = 'Encounter' GROUP BY 1
+"""
+
+# Reference SQL: each patient's last loaded condition display.
+PATIENT_LINKED_CONDITION_SQL = RESOURCES_CTE + CONDITIONS_CTE + """
+SELECT patient_id,
+       coalesce(nullif(arg_max({'d': condition_display}, (source_file, position, entry_index)).d, ''),
+                'unmapped condition') AS condition_display
+FROM conditions WHERE coalesce(patient_id, '') <> '' GROUP BY patient_id
+"""
+
+# Reference SQL: condition rows per display and age group of the latest patient record.
+GOLD_CONDITION_PREVALENCE_SQL = RESOURCES_CTE + CONDITIONS_CTE + """
+SELECT coalesce(nullif(c.condition_display, ''), 'unknown') AS condition_display,
+       coalesce(a.age_group, 'unknown') AS age_group, count(*) AS patient_count
+FROM conditions c LEFT JOIN ages a ON c.patient_id = a.patient_id
+GROUP BY 1, 2
+"""
+
+# Reference SQL: distinct known patients per display and age group.
+GOLD_CONDITION_PREVALENCE_BY_PATIENTS_SQL = RESOURCES_CTE + CONDITIONS_CTE + """
+SELECT c.condition_display, a.age_group, count(DISTINCT c.patient_id) AS patient_count
+FROM conditions c JOIN ages a ON c.patient_id = a.patient_id
+GROUP BY 1, 2
+"""

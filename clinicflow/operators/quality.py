@@ -21,6 +21,7 @@ from clinicflow.config import RunConfig
 from clinicflow.functions.dates import calendar_date, date_lit, timestamp_lit
 from clinicflow.functions.json import row_json
 from clinicflow.operators.silver import public
+from clinicflow.sql import RESOURCES_CTE
 
 CHECKS = [
     ("patient_id_not_null", "silver_patient"),
@@ -221,3 +222,11 @@ def quality_run_summary(results: DataFrame, config: RunConfig) -> DataFrame:
         "failed_record_count",
         timestamp_lit(config.run_time).alias("checked_at"),
     )
+
+
+# Reference SQL: resource keys that arrived more than once.
+DUPLICATE_RESOURCE_CHECK_SQL = RESOURCES_CTE + """
+SELECT resource_type, resource_id, count(*) AS duplicate_count
+FROM typed WHERE resource_type IS NOT NULL AND coalesce(resource_type, '') <> '' AND coalesce(resource_id, '') <> ''
+GROUP BY resource_type, resource_id HAVING count(*) > 1
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.json import is_blank, parse_once, parse_strict, strip_ws
 from clinicflow.sources.landing import Landing, has_suffix
+from clinicflow.sql import RESOURCES_CTE
 
 NDJSON = "ndjson"
 JSON_FILE = "json"
@@ -114,3 +115,14 @@ def json_documents(files: DataFrame) -> DataFrame:
         "doc_text",
         F.col("value").isNotNull().alias("is_valid"),
     )
+
+
+# Reference SQL: one row per non-blank .ndjson line with its validity.
+NDJSON_DOCUMENTS_SQL = RESOURCES_CTE + """
+SELECT source_file, position AS line_number, doc_text, is_valid FROM docs WHERE kind = 'ndjson'
+"""
+
+# Reference SQL: documents of .json files (whole, or per line when line-delimited).
+JSON_DOCUMENTS_SQL = RESOURCES_CTE + """
+SELECT source_file, position AS doc_index, doc_text, is_valid FROM docs WHERE kind <> 'ndjson'
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.json import is_blank, json_string, node, parse_strict, strip_ws
 from clinicflow.sources.landing import Landing, has_suffix
+from clinicflow.sql import RESOURCES_CTE
 
 
 def landing_file_listing(landing: Landing) -> DataFrame:
@@ -63,3 +64,28 @@ def source_resource_census(landing: Landing) -> DataFrame:
         F.coalesce(F.sum("resources"), F.lit(0)).cast("bigint").alias("resource_count")
     )
     return files.crossJoin(resources)
+
+
+# Reference SQL: the landed files by suffix, each path once.
+LANDING_FILE_LISTING_SQL = """
+SELECT source_file, 'ndjson' AS file_format, max(landed_at AT TIME ZONE 'UTC') AS landed_at,
+       count(DISTINCT line_number) AS line_count
+FROM fhir_ndjson_lines WHERE lower(source_file) LIKE '%.ndjson' GROUP BY source_file
+UNION ALL
+SELECT source_file, 'json', max(landed_at AT TIME ZONE 'UTC'), 1
+FROM fhir_json_files WHERE lower(source_file) LIKE '%.json' GROUP BY source_file
+"""
+
+# Reference SQL: files and expected resources before loading.
+SOURCE_RESOURCE_CENSUS_SQL = RESOURCES_CTE + """
+SELECT (SELECT count(*) FROM (SELECT DISTINCT source_file FROM fhir_ndjson_lines WHERE lower(source_file) LIKE '%.ndjson'
+                              UNION SELECT source_file FROM fhir_json_files WHERE lower(source_file) LIKE '%.json'))
+         AS file_count,
+       (SELECT count(*) FROM nd)
+       + (SELECT coalesce(sum(CASE WHEN NOT whole_ok THEN 0
+                                   WHEN json_type(CAST(file_text AS JSON), '$.resourceType') = 'VARCHAR'
+                                        AND json_extract_string(CAST(file_text AS JSON), '$.resourceType') = 'Bundle'
+                                        AND json_type(CAST(file_text AS JSON), '$.entry') = 'ARRAY'
+                                   THEN json_array_length(CAST(file_text AS JSON), '$.entry') ELSE 1 END), 0)
+          FROM jf) AS resource_count
+"""

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinicflow.config import RunConfig
 from clinicflow.operators import bronze as B
@@ -111,11 +112,19 @@ class Layers:
     Each Silver table reads only the documents that may hold its resource types,
     so it skips parsing the rest."""
 
-    def __init__(self, spark: SparkSession, landing: Landing, config: RunConfig, hash_mode: str = "python"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing: Landing,
+        config: RunConfig,
+        hash_mode: str = "python",
+        materialize_at: str | None = None,
+    ):
         self.spark = spark
         self.landing = landing
         self.config = config
         self.hash_mode = hash_mode
+        self.materialize_at = materialize_at
         self.silver = LazyTables(SILVER_TABLES, self._silver_table)
         self._tables = LazyTables(TABLE_NAMES, self._table)
         self._quality: dict[str, DataFrame] | None = None
@@ -140,7 +149,22 @@ class Layers:
     def bronze_public(self) -> DataFrame:
         return self.bronze.select(*B.BRONZE_COLUMNS)
 
+    @cached_property
+    def parsed_resources(self) -> DataFrame:
+        """Resources of the flattened types, parsed once and written (partitioned by
+        type) under ``materialize_at``; every Silver table then reads its own part."""
+        types = sorted({t for ts in SOURCE_TYPES.values() for t in ts})
+        typed = B.unbundle(parsed_documents(self.landing, types), hash_mode="none")
+        rows = B.bronze_with_order(typed, self.config).where(F.col("resource_type").isin(*types))
+        rows.select("resource", B.ORDER, "resource_type").write.partitionBy("resource_type").parquet(
+            self.materialize_at
+        )
+        schema = f"resource variant, {B.ORDER} struct<source_file:string,position:int,entry_index:int>, resource_type string"
+        return self.spark.read.schema(schema).parquet(self.materialize_at)
+
     def _silver_table(self, name: str) -> DataFrame:
+        if self.materialize_at:
+            return silver_table(self.parsed_resources, name)
         typed = B.unbundle(parsed_documents(self.landing, SOURCE_TYPES[name]), hash_mode="none")
         return silver_table(B.bronze_with_order(typed, self.config), name)
 
@@ -170,8 +194,17 @@ class Layers:
         return self._tables
 
 
-def build(spark: SparkSession, landing: Landing, config: RunConfig | None = None, hash_mode: str = "python") -> Layers:
-    return Layers(spark, landing, config or RunConfig(), hash_mode)
+def build(
+    spark: SparkSession,
+    landing: Landing,
+    config: RunConfig | None = None,
+    hash_mode: str = "python",
+    materialize_at: str | None = None,
+) -> Layers:
+    """Every layer over ``landing``, lazily. With ``materialize_at`` (a fresh folder
+    in shared storage), the flattened types are parsed once and stored there, for
+    queries that read several Silver tables."""
+    return Layers(spark, landing, config or RunConfig(), hash_mode, materialize_at)
 
 
 TABLE_NAMES = (

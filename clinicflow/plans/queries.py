@@ -60,12 +60,24 @@ def layers(spark: SparkSession, folder: str) -> Layers:
     return build(spark, read_landing_tables(spark, folder), CONFIG)
 
 
+def shared_layers(spark: SparkSession, folder: str) -> Layers:
+    """Layers whose Silver tables come from one stored parse, for queries that read
+    several Silver tables."""
+    root = f"{shared_dir(spark)}/clinicflow/parsed-{uuid.uuid4().hex}"
+    return build(spark, read_landing_tables(spark, folder), CONFIG, materialize_at=root)
+
+
 def _silver(spark: SparkSession, folder: str):
     return layers(spark, folder).silver
 
 
+# Tables that read three or more Silver tables.
+_WIDE = {"gold_patient_summary", "quality_check_results", "quality_failed_records", "quality_run_summary"}
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return layers(spark, folder).tables()[name]
+    lay = shared_layers(spark, folder) if name in _WIDE else layers(spark, folder)
+    return lay.tables()[name]
 
 
 # Sources -------------------------------------------------------------------------
@@ -172,7 +184,11 @@ condition_has_patient = _check("condition_has_patient")
 observation_has_code = _check("observation_has_code")
 claim_amount_non_negative = _check("claim_amount_non_negative")
 duplicate_resource_check = _check("duplicate_resource_check")
-referential_integrity_check = _check("referential_integrity_check")
+
+
+def referential_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Clinical rows citing an unknown encounter (five Silver tables, one stored parse)."""
+    return Q.run_check("referential_integrity_check", None, shared_layers(spark, folder).silver, CONFIG.as_of)
 
 
 def quality_check_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +225,7 @@ omop_payer_plan_period = _omop_query("omop_payer_plan_period")
 
 
 def omop_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    return _omop_key_collisions(layers(spark, folder).public_silver)
+    return _omop_key_collisions(shared_layers(spark, folder).public_silver)
 
 
 # Gold ----------------------------------------------------------------------------
@@ -284,7 +300,7 @@ def condition_concept_mapping(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmapped_source_codes(spark: SparkSession, folder: str) -> DataFrame:
-    silver = layers(spark, folder).public_silver
+    silver = shared_layers(spark, folder).public_silver
     return _unmapped_source_codes(silver, read_vocabulary(spark, folder), CONFIG.as_of)
 
 

@@ -20,6 +20,7 @@ from clinicflow.operators import gold as G
 from clinicflow.operators import quality as Q
 from clinicflow.operators import reports as R
 from clinicflow.operators.drift import unknown_field_report as _unknown_field_report
+from clinicflow.operators.observations import observation_value_summary as _observation_value_summary
 from clinicflow.operators.omop import MAPPERS, OMOP_SOURCES
 from clinicflow.operators.omop import omop_key_collisions as _omop_key_collisions
 from clinicflow.operators.silver import public
@@ -291,6 +292,10 @@ def cohort_matching_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return G.gold_population_health_cohort(latest, s["silver_condition"], CONFIG.as_of, reasons="matching")
 
 
+def observation_value_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return _observation_value_summary(public(_silver(spark, folder)["silver_observation"]))
+
+
 # Vocabulary ----------------------------------------------------------------------
 
 

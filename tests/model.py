@@ -453,3 +453,18 @@ def stable_key(value):
     if not value:
         return None
     return int(hashlib.sha256(value.encode()).hexdigest()[:12], 16) % 2147483647
+
+
+def observation_value_summary(tables):
+    groups = defaultdict(list)
+    for r, _ in tables["silver_observation"]:
+        groups[(r[5], r[4], r[9])].append(r[8])
+    out = []
+    for (system, code, unit), values in groups.items():
+        nums = [v for v in values if v is not None]
+        mean = None
+        if nums:
+            total = sum((Decimal(repr(v)) for v in nums), Decimal(0))
+            mean = float((total / len(nums)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP))
+        out.append((system, code, unit, len(values), len(nums), min(nums) if nums else None, max(nums) if nums else None, mean))
+    return out

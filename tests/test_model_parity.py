@@ -185,3 +185,8 @@ def test_omop_person_keys(spark, expected):
         for r, _ in expected["silver"]["silver_patient"]
     ]
     assert_same_bag([(r.person_id, r.fhir_patient_id, r.gender_source_value, r.year_of_birth) for r in rows], want)
+
+
+def test_observation_value_summary(spark, expected):
+    got = Q.observation_value_summary(spark, expected["folder"]).collect()
+    assert_same_bag(got, M.observation_value_summary(expected["silver"]))

@@ -41,7 +41,7 @@ def source_order(file: Column, position: Column, entry: Column) -> Column:
     return F.struct(file.alias("source_file"), position.alias("position"), entry.alias("entry_index"))
 
 
-def unbundle(documents: DataFrame, hash_mode: str = "python") -> DataFrame:
+def unbundle(documents: DataFrame, hash_mode: str = "python", keep_invalid: bool = False) -> DataFrame:
     """Valid documents to resources. ``hash_mode`` picks the content hash:
     ``"python"`` (bytes of Python's JSON encoder), ``"variant"`` (JVM only) or
     ``"none"``. A Bundle with an ``entry`` array gives one row per
@@ -50,8 +50,11 @@ def unbundle(documents: DataFrame, hash_mode: str = "python") -> DataFrame:
 
     Columns: ``source_file, position, entry_index, resource (variant), resource_type,
     resource_id, resource_json, doc_text, doc_kind, raw_hash, landed_at``.
+
+    With ``keep_invalid``, an invalid document stays as one row whose ``resource`` is
+    NULL, so that one pass yields both Bronze and quarantine rows.
     """
-    valid = documents.where(F.col("value").isNotNull())
+    valid = documents if keep_invalid else documents.where(F.col("value").isNotNull())
     entries = F.try_variant_get(F.col("value"), "$.entry", "array<variant>")
     is_bundle = (json_string(F.col("value"), "$.resourceType") == F.lit("Bundle")) & entries.isNotNull()
     hashes = canonical_hashes(F.col("doc_text")) if hash_mode == "python" else F.lit(None).cast("array<string>")
@@ -193,6 +196,36 @@ def bronze_rejected_records(documents: DataFrame, resources: DataFrame, config:
     return rejected_with_order(documents, resources, config).select(*REJECTED_COLUMNS)
 
 
+def landing_outcome(documents: DataFrame, config: RunConfig, hash_mode: str = "python") -> DataFrame:
+    """Every document's outcome in one pass: a Bronze row for each typed resource and
+    a quarantine row for each invalid document or untyped resource. Columns are those
+    of both tables plus ``source_order``; ``parse_status`` tells them apart."""
+    rows = unbundle(documents, hash_mode=hash_mode, keep_invalid=True)
+    invalid = F.col("resource").isNull()
+    typed = F.col("resource_type").isNotNull()
+    whole_doc = F.col("entry_index").isNull()
+    prefix = F.coalesce(F.when(whole_doc, _line_prefix(F.col("doc_kind"), F.col("position"))), F.lit(""))
+    error = (
+        F.when(typed, F.lit(None).cast("string"))
+        .when(invalid, F.concat(prefix, F.lit(INVALID_JSON)))
+        .when(is_object(F.col("resource")), F.lit(MISSING_TYPE))
+        .otherwise(F.concat(prefix, F.lit(NOT_AN_OBJECT)))
+    )
+    bad_text = F.when(whole_doc, F.col("doc_text")).otherwise(F.col("resource_json"))
+    return rows.select(
+        F.lit(config.batch_id).alias("batch_id"),
+        "source_file",
+        "resource_type",
+        F.when(typed, F.col("resource_id")).alias("resource_id"),
+        F.when(typed, F.col("resource_json")).otherwise(bad_text).alias("raw_resource_json"),
+        F.when(typed, F.col("raw_hash")).otherwise(F.sha2(bad_text, 256)).alias("raw_hash"),
+        F.when(typed, F.lit("parsed")).otherwise(F.lit("rejected")).alias("parse_status"),
+        error.alias("error_message"),
+        timestamp_lit(config.run_time).alias("ingested_at"),
+        source_order(F.col("source_file"), F.col("position"), F.col("entry_index")).alias(ORDER),
+    )
+
+
 def bronze_ingestion_audit(bronze: DataFrame, config: RunConfig) -> DataFrame:
     """One row per resource type with its row count, and the batch-wide distinct file
     count and resource count repeated on every row."""

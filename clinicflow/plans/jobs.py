@@ -18,9 +18,10 @@ from clinicflow.operators import bronze as B
 from clinicflow.operators import quality as Q
 from clinicflow.operators.omop import OMOP_SOURCES, OMOP_TABLES, MAPPERS
 from clinicflow.operators.silver import SILVER_TABLES, SOURCE_TYPES, parse_stored_bronze, public, silver_table
-from clinicflow.plans.layers import BRONZE_TABLES, GOLD_TABLES, QUALITY_TABLES, TABLE_NAMES, build, gold_tables
+from clinicflow.plans.layers import BRONZE_TABLES, GOLD_TABLES, QUALITY_TABLES, TABLE_NAMES, gold_tables
 from clinicflow.sinks.export import export_json_tables
 from clinicflow.sinks.store import TableStore
+from clinicflow.sources.documents import parsed_documents
 from clinicflow.sources.landing import Landing
 
 RUN_TABLE_COUNTS = "run_table_counts"
@@ -49,19 +50,22 @@ def stored_silver(store: TableStore) -> dict[str, DataFrame]:
 def bronze_ingest_job(
     spark: SparkSession, landing: Landing, store: TableStore, config: RunConfig, hash_mode: str = "python"
 ) -> DataFrame:
-    """Landing data to the three Bronze tables. Documents and resources are parsed
-    once, kept on executor disk while both Bronze and the quarantine are written, then
-    released."""
-    layers = build(spark, landing, config, hash_mode=hash_mode)
-    documents = layers.documents.persist(StorageLevel.DISK_ONLY)
-    resources = B.unbundle(documents, hash_mode=hash_mode).persist(StorageLevel.DISK_ONLY)
+    """Landing data to the three Bronze tables. One pass parses every document and
+    yields Bronze and quarantine rows together; that projection (about the size of
+    Bronze itself) is kept on executor disk while the two tables are written, then
+    released. A lost executor recomputes its part from the landing data."""
+    outcome = B.landing_outcome(parsed_documents(landing), config, hash_mode).persist(StorageLevel.DISK_ONLY)
     try:
-        bronze = B.bronze_with_order(resources, config).drop("resource")
-        store.write("bronze_fhir_resources", bronze, partition_by=["resource_type"])
-        store.write("bronze_rejected_records", B.bronze_rejected_records(documents, resources, config))
+        parsed = outcome.where(F.col("parse_status") == F.lit("parsed"))
+        store.write(
+            "bronze_fhir_resources",
+            parsed.select(*B.BRONZE_COLUMNS, B.ORDER).sortWithinPartitions("resource_type"),
+            partition_by=["resource_type"],
+        )
+        rejected = outcome.where(F.col("parse_status") == F.lit("rejected"))
+        store.write("bronze_rejected_records", rejected.select(*B.REJECTED_COLUMNS))
     finally:
-        resources.unpersist()
-        documents.unpersist()
+        outcome.unpersist()
     audit = B.bronze_ingestion_audit(stored_bronze(store).select(*B.BRONZE_COLUMNS), config)
     store.write("bronze_ingestion_audit", audit)
     return store.counts(BRONZE_TABLES, PARTITIONED)

@@ -78,3 +78,11 @@ def test_publish_and_create_tables(spark, stored, scratch_dir):
     assert len(created) == 7
     assert spark.table("cf_omop.omop_person").count() == 0
     assert "year_of_birth" in spark.table("cf_omop.omop_person").columns
+
+
+def test_stored_bronze_and_quarantine_match_lazy(spark, stored):
+    folder, store, _ = stored
+    lazy = build(spark, read_landing_tables(spark, folder), RunConfig()).tables()
+    stored_tables = jobs.public_tables(store)
+    for name in ["bronze_fhir_resources", "bronze_rejected_records", "bronze_ingestion_audit"]:
+        assert bag(lazy[name].collect()) == bag(stored_tables[name].collect()), name

@@ -20,6 +20,7 @@ from clinicflow.operators import gold as G
 from clinicflow.operators import quality as Q
 from clinicflow.operators import reports as R
 from clinicflow.operators.drift import unknown_field_report as _unknown_field_report
+from clinicflow.operators.encounters import encounter_length_of_stay as _encounter_length_of_stay
 from clinicflow.operators.observations import observation_value_summary as _observation_value_summary
 from clinicflow.operators.omop import MAPPERS, OMOP_SOURCES
 from clinicflow.operators.omop import omop_key_collisions as _omop_key_collisions
@@ -296,6 +297,10 @@ def observation_value_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _observation_value_summary(public(_silver(spark, folder)["silver_observation"]))
 
 
+def encounter_length_of_stay(spark: SparkSession, folder: str) -> DataFrame:
+    return _encounter_length_of_stay(public(_silver(spark, folder)["silver_encounter"]))
+
+
 # Vocabulary ----------------------------------------------------------------------
 
 

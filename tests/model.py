@@ -468,3 +468,30 @@ def observation_value_summary(tables):
             mean = float((total / len(nums)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP))
         out.append((system, code, unit, len(values), len(nums), min(nums) if nums else None, max(nums) if nums else None, mean))
     return out
+
+
+def _instant(text):
+    import re
+
+    pattern = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})"
+    if not isinstance(text, str) or not re.fullmatch(pattern, text):
+        return None
+    moment = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    return (moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
+def encounter_length_of_stay(tables):
+    groups = defaultdict(list)
+    for r, _ in tables["silver_encounter"]:
+        start, end = _instant(r[6]), _instant(r[7])
+        groups[r[3]].append(None if start is None or end is None else end - start)
+    out = []
+    q = Decimal("0.0001")
+    hour = Decimal(3_600_000_000)
+    for cls, stays in groups.items():
+        timed = [s for s in stays if s is not None]
+        def h(x):
+            return float((Decimal(x) / hour).quantize(q, rounding=ROUND_HALF_UP))
+        mean = float((Decimal(sum(timed)) / (len(timed) * hour)).quantize(q, rounding=ROUND_HALF_UP)) if timed else None
+        out.append((cls, len(stays), len(timed), h(min(timed)) if timed else None, h(max(timed)) if timed else None, mean))
+    return out

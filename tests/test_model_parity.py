@@ -190,3 +190,8 @@ def test_omop_person_keys(spark, expected):
 def test_observation_value_summary(spark, expected):
     got = Q.observation_value_summary(spark, expected["folder"]).collect()
     assert_same_bag(got, M.observation_value_summary(expected["silver"]))
+
+
+def test_encounter_length_of_stay(spark, expected):
+    got = Q.encounter_length_of_stay(spark, expected["folder"]).collect()
+    assert_same_bag(got, M.encounter_length_of_stay(expected["silver"]))

@@ -186,3 +186,25 @@ def test_silver_and_omop_do_not_shuffle_or_call_python(spark):
     for df in [lay.silver["silver_patient"], lay.tables()["omop_person"]]:
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_length_of_stay_ignores_session_time_zone(spark):
+    from clinicflow.operators.encounters import encounter_length_of_stay
+
+    enc = {
+        "resourceType": "Encounter",
+        "id": "e1",
+        "class": {"code": "IMP"},
+        "period": {"start": "2026-03-01T22:00:00-05:00", "end": "2026-03-02T05:30:00+01:00"},
+    }
+    day_only = {"resourceType": "Encounter", "id": "e2", "class": {"code": "IMP"}, "period": {"start": "2026-03-01", "end": "2026-03-02"}}
+    land = b.landing(spark, ndjson={"e.ndjson": b.lines(enc, day_only)})
+    results = []
+    for zone in ("UTC", "Pacific/Auckland"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            lay = build(spark, land, RunConfig())
+            results.append(rows(encounter_length_of_stay(lay.tables()["silver_encounter"])))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert results[0] == results[1] == [("IMP", 2, 1, 1.5, 1.5, 1.5)]

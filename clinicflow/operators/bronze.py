@@ -150,52 +150,6 @@ def _line_prefix(kind: Column, position: Column) -> Column:
     return F.when(kind != F.lit(JSON_FILE), F.concat(F.lit("line "), position.cast("string"), F.lit(": ")))
 
 
-def rejected_with_order(documents: DataFrame, resources: DataFrame, config: RunConfig) -> DataFrame:
-    """Quarantine rows plus the internal ``source_order`` of the bad text."""
-    bad_docs = documents.where(F.col("value").isNull()).select(
-        "source_file",
-        F.col("doc_text").alias("raw_resource_json"),
-        F.concat(F.coalesce(_line_prefix(F.col("doc_kind"), F.col("position")), F.lit("")), F.lit(INVALID_JSON)).alias(
-            "error_message"
-        ),
-        source_order(F.col("source_file"), F.col("position"), F.lit(None).cast("int")).alias(ORDER),
-    )
-    untyped = resources.where(F.col("resource_type").isNull())
-    whole_doc = F.col("entry_index").isNull()
-    bad_resources = untyped.select(
-        "source_file",
-        F.when(whole_doc, F.col("doc_text")).otherwise(F.col("resource_json")).alias("raw_resource_json"),
-        F.when(is_object(F.col("resource")), F.lit(MISSING_TYPE))
-        .otherwise(
-            F.concat(
-                F.coalesce(F.when(whole_doc, _line_prefix(F.col("doc_kind"), F.col("position"))), F.lit("")),
-                F.lit(NOT_AN_OBJECT),
-            )
-        )
-        .alias("error_message"),
-        source_order(F.col("source_file"), F.col("position"), F.col("entry_index")).alias(ORDER),
-    )
-    return bad_docs.unionByName(bad_resources).select(
-        F.lit(config.batch_id).alias("batch_id"),
-        "source_file",
-        F.lit(None).cast("string").alias("resource_type"),
-        F.lit(None).cast("string").alias("resource_id"),
-        "raw_resource_json",
-        F.sha2(F.col("raw_resource_json"), 256).alias("raw_hash"),
-        F.lit("rejected").alias("parse_status"),
-        "error_message",
-        timestamp_lit(config.run_time).alias("ingested_at"),
-        ORDER,
-    )
-
-
-def bronze_rejected_records(documents: DataFrame, resources: DataFrame, config: RunConfig) -> DataFrame:
-    """The quarantine: invalid documents, and resources that are not objects or lack
-    a string ``resourceType``. The bad text is kept as read with its SHA-256; the
-    reason starts with ``line N: `` for line-delimited text."""
-    return rejected_with_order(documents, resources, config).select(*REJECTED_COLUMNS)
-
-
 def landing_outcome(documents: DataFrame, config: RunConfig, hash_mode: str = "python") -> DataFrame:
     """Every document's outcome in one pass: a Bronze row for each typed resource and
     a quarantine row for each invalid document or untyped resource. Columns are those
@@ -226,6 +180,14 @@ def landing_outcome(documents: DataFrame, config: RunConfig, hash_mode: str = "p
     )
 
 
+def bronze_rejected_records(documents: DataFrame, config: RunConfig) -> DataFrame:
+    """The quarantine: invalid documents, and resources that are not objects or lack
+    a string ``resourceType``. The bad text is kept as read with its SHA-256; the
+    reason starts with ``line N: `` for line-delimited text."""
+    outcome = landing_outcome(documents, config, hash_mode="none")
+    return outcome.where(F.col("parse_status") == F.lit("rejected")).select(*REJECTED_COLUMNS)
+
+
 def bronze_ingestion_audit(bronze: DataFrame, config: RunConfig) -> DataFrame:
     """One row per resource type with its row count, and the batch-wide distinct file
     count and resource count repeated on every row."""

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions.fhir import concept, first_present, reference_id
-from clinicflow.functions.json import node, number, text
+from clinicflow.functions.json import number, text
 from clinicflow.functions.text import join_present_array
 from clinicflow.operators.bronze import ORDER
 

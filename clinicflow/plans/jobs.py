@@ -18,7 +18,7 @@ from clinicflow.operators import bronze as B
 from clinicflow.operators import quality as Q
 from clinicflow.operators.omop import OMOP_SOURCES, OMOP_TABLES, MAPPERS
 from clinicflow.operators.silver import SILVER_TABLES, SOURCE_TYPES, parse_stored_bronze, public, silver_table
-from clinicflow.plans.layers import BRONZE_TABLES, GOLD_TABLES, QUALITY_TABLES, TABLE_NAMES, gold_tables
+from clinicflow.plans.layers import BRONZE_TABLES, GOLD_TABLES, TABLE_NAMES, gold_tables
 from clinicflow.sinks.export import export_json_tables
 from clinicflow.sinks.store import TableStore
 from clinicflow.sources.documents import parsed_documents

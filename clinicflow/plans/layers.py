@@ -145,8 +145,7 @@ class Layers:
     @cached_property
     def rejected(self) -> DataFrame:
         """The quarantine, from one pass over the documents."""
-        outcome = B.landing_outcome(self.documents, self.config, hash_mode="none")
-        return outcome.where(F.col("parse_status") == F.lit("rejected")).select(*B.REJECTED_COLUMNS)
+        return B.bronze_rejected_records(self.documents, self.config)
 
     def bronze_public(self) -> DataFrame:
         return self.bronze.select(*B.BRONZE_COLUMNS)

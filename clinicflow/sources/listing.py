@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.functions.json import is_blank, json_string, node, parse_strict, strip_ws
+from clinicflow.functions.json import is_blank, json_string, parse_strict, strip_ws
 from clinicflow.sources.landing import Landing, has_suffix
 from clinicflow.sql import RESOURCES_CTE
 

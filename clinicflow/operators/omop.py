@@ -6,7 +6,9 @@ orphan keeps its foreign keys. Each table is one projection; nothing shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions.dates import birth_year
@@ -35,13 +37,16 @@ OMOP_SOURCES = {
 }
 
 
-def _key(col: str):
-    return stable_key(F.col(col))
+KeyFn = Callable[[Column], Column]
+
+
+def _key(col: str, key: KeyFn):
+    return key(F.col(col))
 
 
-def omop_person(patient: DataFrame) -> DataFrame:
+def omop_person(patient: DataFrame, key: KeyFn = stable_key) -> DataFrame:
     return patient.select(
-        _key("patient_id").alias("person_id"),
+        _key("patient_id", key).alias("person_id"),
         F.col("patient_id").alias("fhir_patient_id"),
         F.col("gender").alias("gender_source_value"),
         birth_year(F.col("birth_date")).cast("int").alias("year_of_birth"),
@@ -52,10 +57,10 @@ def omop_person(patient: DataFrame) -> DataFrame:
     )
 
 
-def omop_visit_occurrence(encounter: DataFrame) -> DataFrame:
+def omop_visit_occurrence(encounter: DataFrame, key: KeyFn = stable_key) -> DataFrame:
     return encounter.select(
-        _key("encounter_id").alias("visit_occurrence_id"),
-        _key("patient_id").alias("person_id"),
+        _key("encounter_id", key).alias("visit_occurrence_id"),
+        _key("patient_id", key).alias("person_id"),
         F.col("encounter_id").alias("fhir_encounter_id"),
         F.col("encounter_class").alias("visit_concept_code"),
         F.col("encounter_type_display").alias("visit_source_value"),
@@ -64,11 +69,11 @@ def omop_visit_occurrence(encounter: DataFrame) -> DataFrame:
     )
 
 
-def omop_condition_occurrence(condition: DataFrame) -> DataFrame:
+def omop_condition_occurrence(condition: DataFrame, key: KeyFn = stable_key) -> DataFrame:
     return condition.select(
-        _key("condition_id").alias("condition_occurrence_id"),
-        _key("patient_id").alias("person_id"),
-        _key("encounter_id").alias("visit_occurrence_id"),
+        _key("condition_id", key).alias("condition_occurrence_id"),
+        _key("patient_id", key).alias("person_id"),
+        _key("encounter_id", key).alias("visit_occurrence_id"),
         F.col("condition_code").alias("condition_source_code"),
         F.col("condition_display").alias("condition_source_value"),
         F.coalesce(F.nullif(F.col("onset_datetime"), F.lit("")), F.col("recorded_date")).alias(
@@ -77,11 +82,11 @@ def omop_condition_occurrence(condition: DataFrame) -> DataFrame:
     )
 
 
-def omop_measurement(observation: DataFrame) -> DataFrame:
+def omop_measurement(observation: DataFrame, key: KeyFn = stable_key) -> DataFrame:
     return observation.select(
-        _key("observation_id").alias("measurement_id"),
-        _key("patient_id").alias("person_id"),
-        _key("encounter_id").alias("visit_occurrence_id"),
+        _key("observation_id", key).alias("measurement_id"),
+        _key("patient_id", key).alias("person_id"),
+        _key("encounter_id", key).alias("visit_occurrence_id"),
         F.col("observation_code").alias("measurement_source_code"),
         F.col("observation_display").alias("measurement_source_value"),
         F.col("effective_datetime").alias("measurement_datetime"),
@@ -90,32 +95,32 @@ def omop_measurement(observation: DataFrame) -> DataFrame:
     )
 
 
-def omop_drug_exposure(medication: DataFrame) -> DataFrame:
+def omop_drug_exposure(medication: DataFrame, key: KeyFn = stable_key) -> DataFrame:
     return medication.select(
-        _key("medication_request_id").alias("drug_exposure_id"),
-        _key("patient_id").alias("person_id"),
-        _key("encounter_id").alias("visit_occurrence_id"),
+        _key("medication_request_id", key).alias("drug_exposure_id"),
+        _key("patient_id", key).alias("person_id"),
+        _key("encounter_id", key).alias("visit_occurrence_id"),
         F.col("medication_code").alias("drug_source_code"),
         F.col("medication_display").alias("drug_source_value"),
         F.col("authored_on").alias("drug_exposure_start_datetime"),
     )
 
 
-def omop_procedure_occurrence(procedure: DataFrame) -> DataFrame:
+def omop_procedure_occurrence(procedure: DataFrame, key: KeyFn = stable_key) -> DataFrame:
     return procedure.select(
-        _key("procedure_id").alias("procedure_occurrence_id"),
-        _key("patient_id").alias("person_id"),
-        _key("encounter_id").alias("visit_occurrence_id"),
+        _key("procedure_id", key).alias("procedure_occurrence_id"),
+        _key("patient_id", key).alias("person_id"),
+        _key("encounter_id", key).alias("visit_occurrence_id"),
         F.col("procedure_code").alias("procedure_source_code"),
         F.col("procedure_display").alias("procedure_source_value"),
         F.col("performed_datetime").alias("procedure_datetime"),
     )
 
 
-def omop_payer_plan_period(claim: DataFrame) -> DataFrame:
+def omop_payer_plan_period(claim: DataFrame, key: KeyFn = stable_key) -> DataFrame:
     return claim.select(
-        _key("claim_id").alias("payer_plan_period_id"),
-        _key("patient_id").alias("person_id"),
+        _key("claim_id", key).alias("payer_plan_period_id"),
+        _key("patient_id", key).alias("person_id"),
         F.col("claim_type_display").alias("payer_source_value"),
         F.col("claim_type_code").alias("plan_source_value"),
         F.col("created_date").alias("period_start_date"),
@@ -133,11 +138,13 @@ MAPPERS = {
 }
 
 
-def omop_tables(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: MAPPERS[name](silver[OMOP_SOURCES[name][0]]) for name in OMOP_TABLES}
+def omop_tables(silver, key: KeyFn = stable_key) -> dict[str, DataFrame]:
+    """The seven tables. ``key`` is the surrogate key: the 31-bit ``stable_key`` by
+    default, or ``wide_key`` (60 bits) where 31-bit keys would collide too often."""
+    return {name: MAPPERS[name](silver[OMOP_SOURCES[name][0]], key) for name in OMOP_TABLES}
 
 
-def omop_key_collisions(silver: dict[str, DataFrame]) -> DataFrame:
+def omop_key_collisions(silver, key: KeyFn = stable_key) -> DataFrame:
     """Surrogate keys reached by two or more distinct non-empty source ids, per OMOP
     table, with those ids sorted. Ids are made distinct first; only colliding keys
     (a few per million ids) ever collect their id lists."""
@@ -150,7 +157,7 @@ def omop_key_collisions(silver: dict[str, DataFrame]) -> DataFrame:
             .select(F.col(id_col).alias("source_id"))
             .distinct()
         )
-        keyed = ids.select(F.lit(name).alias("omop_table"), stable_key(F.col("source_id")).alias("surrogate_key"), "source_id")
+        keyed = ids.select(F.lit(name).alias("omop_table"), key(F.col("source_id")).alias("surrogate_key"), "source_id")
         parts.append(keyed)
     keyed = parts[0]
     for p in parts[1:]:

@@ -132,3 +132,13 @@ def test_document_hashes_ignore_key_order_and_escapes():
 
 def bundle_text():
     return '{"resourceType":"Bundle","entry":[{"resource":{"resourceType":"Patient","id":"p"}},{"resource":{}}]}'
+
+
+def test_wide_keys_for_omop(spark):
+    from clinicflow.functions.keys import wide_key
+    from clinicflow.operators.omop import omop_person
+
+    df = spark.createDataFrame([("patient-001", None, None, None, None, None)], "patient_id string, gender string, birth_date string, city string, state string, mrn string")
+    narrow = omop_person(df).collect()[0].person_id
+    wide = omop_person(df, key=wide_key).collect()[0].person_id
+    assert narrow == 706755092 and wide > 2**31 and wide < 2**60

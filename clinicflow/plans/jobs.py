@@ -18,7 +18,8 @@ from clinicflow.operators import bronze as B
 from clinicflow.operators import quality as Q
 from clinicflow.operators.omop import OMOP_SOURCES, OMOP_TABLES, MAPPERS
 from clinicflow.operators.silver import SILVER_TABLES, SOURCE_TYPES, parse_stored_bronze, public, silver_table
-from clinicflow.plans.layers import BRONZE_TABLES, GOLD_TABLES, TABLE_NAMES, gold_tables
+from clinicflow.operators import gold as G
+from clinicflow.plans.layers import BRONZE_TABLES, GOLD_TABLES, TABLE_NAMES, gold_table
 from clinicflow.sinks.export import export_json_tables
 from clinicflow.sinks.store import TableStore
 from clinicflow.sources.documents import parsed_documents
@@ -100,9 +101,20 @@ def omop_build_job(spark: SparkSession, store: TableStore) -> DataFrame:
     return store.counts(OMOP_TABLES)
 
 
+LATEST = "_latest_patient_record"
+LINKED = "_patient_linked_condition"
+
+
 def gold_publish_job(spark: SparkSession, store: TableStore, config: RunConfig) -> DataFrame:
-    for name, df in gold_tables(stored_silver(store), config.as_of).items():
-        store.write(name, df)
+    """The six Gold tables from stored Silver. The latest patient records and each
+    patient's last loaded condition are stored first and shared by the tables that
+    need them, so neither aggregate runs more than once."""
+    silver = stored_silver(store)
+    store.write(LATEST, G.latest_patient_record(silver["silver_patient"]))
+    store.write(LINKED, G.patient_linked_condition(silver["silver_condition"]))
+    latest, linked = store.read(LATEST), store.read(LINKED)
+    for name in GOLD_TABLES:
+        store.write(name, gold_table(silver, name, config.as_of, latest, linked))
     return store.counts(GOLD_TABLES)
 
 

@@ -35,13 +35,25 @@ GOLD_TABLES = [
 ]
 
 
-def gold_table(silver: Mapping, name: str, as_of: dt.date) -> DataFrame:
+def gold_table(
+    silver: Mapping,
+    name: str,
+    as_of: dt.date,
+    latest_records: DataFrame | None = None,
+    linked_conditions: DataFrame | None = None,
+) -> DataFrame:
     """One Gold table (default options) from Silver tables with source order; only the
-    Silver tables it needs are read."""
+    Silver tables it needs are read. Precomputed latest patient records and linked
+    conditions may be passed in, so that several tables share them."""
+
     def latest():
+        if latest_records is not None:
+            return latest_records
         return G.latest_patient_record(silver["silver_patient"])
 
     def linked():
+        if linked_conditions is not None:
+            return linked_conditions
         return G.patient_linked_condition(silver["silver_condition"])
 
     if name == "gold_patient_summary":

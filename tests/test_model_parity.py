@@ -195,3 +195,33 @@ def test_observation_value_summary(spark, expected):
 def test_encounter_length_of_stay(spark, expected):
     got = Q.encounter_length_of_stay(spark, expected["folder"]).collect()
     assert_same_bag(got, M.encounter_length_of_stay(expected["silver"]))
+
+
+def test_approximate_counts_within_bound(spark, expected):
+    exact = {(d, a): n for d, a, n in expected["gold"]["gold_condition_prevalence_by_patients"]}
+    got = {(r.condition_display, r.age_group): r.patient_count_estimate for r in Q.approx_condition_prevalence_patients(spark, expected["folder"]).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    audit = {r.resource_type: r for r in Q.ingestion_audit_by_type(spark, expected["folder"]).collect()}
+    approx = {r.resource_type: r for r in Q.approx_ingestion_audit_by_type(spark, expected["folder"]).collect()}
+    assert set(audit) == set(approx)
+    for k, r in audit.items():
+        assert approx[k].record_count == r.record_count
+        assert abs(approx[k].file_count_estimate - r.file_count) <= 0.05 * r.file_count
+
+
+REPORT_ORDER = {
+    "report_top_conditions": lambda r: (-r.patient_count, r.condition_display.encode()),
+    "report_encounters_by_month": lambda r: r.encounter_month.encode(),
+    "report_claim_cost": lambda r: -r.total_claim_amount,
+    "report_medication_usage": lambda r: (-r.request_count, r.medication_display.encode()),
+    "report_cohort": lambda r: (r.age_group.encode(), r.patient_id.encode()),
+    "report_quality_gates": lambda r: (r.status != "pass", r.check_name),
+}
+
+
+@pytest.mark.parametrize("name", sorted(REPORT_ORDER))
+def test_report_order(spark, expected, name):
+    rows = getattr(Q, name)(spark, expected["folder"]).collect()
+    keys = [REPORT_ORDER[name](r) for r in rows]
+    assert keys == sorted(keys)

@@ -5,7 +5,8 @@ The hash is SHA-256 of the resource serialized compactly with sorted keys, as
 Variant rendering also sorts keys, but it writes ``1.0`` as ``1`` and leaves
 non-ASCII text unescaped, so it cannot reproduce those bytes. This module is the
 small Arrow-batched helper that does: one ``json.loads`` per document, returning the
-hash of the document, or of every Bundle entry in order.
+hash of the document, or of every Bundle entry in order, together with the
+resource's compact JSON text in the source's own key order and number forms.
 
 ``variant_hash`` is the JVM-only alternative. It satisfies the same law (equal JSON
 values, equal hashes) but its bytes differ from the Python encoder's.
@@ -24,17 +25,20 @@ from pyspark.sql import types as T
 from clinicflow.functions.json import WHITESPACE
 
 
-def _make_document_hashes(whitespace: str):
-    """Build ``document_hashes`` as a closure, so that Spark ships it to Python workers
-    by value: the workers need only the standard library, not this package."""
+def _make_document_digests(whitespace: str):
+    """Build ``document_digests`` as a closure, so that Spark ships it to Python
+    workers by value: the workers need only the standard library, not this package."""
 
-    def digest(value: object) -> str:
-        encoded = json.dumps(value, sort_keys=True, separators=(",", ":"))
-        return hashlib.sha256(encoded.encode("utf-8")).hexdigest()
+    def digest(value: object) -> tuple[str, str]:
+        canonical = json.dumps(value, sort_keys=True, separators=(",", ":"))
+        compact = json.dumps(value, separators=(",", ":"))
+        return hashlib.sha256(canonical.encode("utf-8")).hexdigest(), compact
 
-    def document_hashes(text: str | None) -> list[str | None] | None:
-        """Hashes for one document: one per Bundle entry (NULL where the entry has no
-        non-empty resource object), or a single hash for any other document."""
+    def document_digests(text: str | None) -> list[tuple[str, str] | None] | None:
+        """``(hash, compact JSON)`` for one document: one per Bundle entry (NULL where
+        the entry has no non-empty resource object), or one for any other document.
+        The compact JSON keeps the source's key order and number forms; non-ASCII
+        text is written as escapes, so the text is always valid to ship back."""
         if text is None:
             return None
         try:
@@ -42,30 +46,41 @@ def _make_document_hashes(whitespace: str):
         except ValueError:
             return None
         if isinstance(doc, dict) and doc.get("resourceType") == "Bundle" and isinstance(doc.get("entry"), list):
-            hashes: list[str | None] = []
+            out: list[tuple[str, str] | None] = []
             for entry in doc["entry"]:
                 resource = entry.get("resource") if isinstance(entry, dict) else None
-                hashes.append(digest(resource) if isinstance(resource, dict) and resource else None)
-            return hashes
+                out.append(digest(resource) if isinstance(resource, dict) and resource else None)
+            return out
         return [digest(doc)]
 
-    return document_hashes
+    return document_digests
 
 
-document_hashes = _make_document_hashes(WHITESPACE)
+document_digests = _make_document_digests(WHITESPACE)
 
 
-def _make_canonical_hashes():
-    hashes_of = _make_document_hashes(WHITESPACE)
+def document_hashes(text: str | None) -> list[str | None] | None:
+    """The hashes of ``document_digests``."""
+    digests = document_digests(text)
+    return None if digests is None else [None if d is None else d[0] for d in digests]
 
-    def canonical_hashes(texts: pd.Series) -> pd.Series:
-        return texts.map(hashes_of)
 
-    return F.pandas_udf(canonical_hashes, T.ArrayType(T.StringType()))
+DIGEST_TYPE = T.ArrayType(
+    T.StructType([T.StructField("hash", T.StringType()), T.StructField("json", T.StringType())])
+)
 
 
-# Arrow-batched ``document_hashes`` over a column of document texts.
-canonical_hashes = _make_canonical_hashes()
+def _make_canonical_digests():
+    digests_of = _make_document_digests(WHITESPACE)
+
+    def canonical_digests(texts: pd.Series) -> pd.Series:
+        return texts.map(digests_of)
+
+    return F.pandas_udf(canonical_digests, DIGEST_TYPE)
+
+
+# Arrow-batched ``document_digests`` over a column of document texts.
+canonical_digests = _make_canonical_digests()
 
 
 def variant_hash(resource: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.config import RunConfig
 from clinicflow.functions.dates import timestamp_lit
-from clinicflow.functions.hashing import canonical_hashes, variant_hash
+from clinicflow.functions.hashing import DIGEST_TYPE, canonical_digests, variant_hash
 from clinicflow.functions.json import is_object, json_string, node, text
 from clinicflow.sources.documents import JSON_FILE
 from clinicflow.sql import RESOURCES_CTE
@@ -57,7 +57,10 @@ def unbundle(documents: DataFrame, hash_mode: str = "python", keep_invalid: bool
     valid = documents if keep_invalid else documents.where(F.col("value").isNotNull())
     entries = F.try_variant_get(F.col("value"), "$.entry", "array<variant>")
     is_bundle = (json_string(F.col("value"), "$.resourceType") == F.lit("Bundle")) & entries.isNotNull()
-    hashes = canonical_hashes(F.col("doc_text")) if hash_mode == "python" else F.lit(None).cast("array<string>")
+    if hash_mode == "python":
+        hashes = canonical_digests(F.col("doc_text"))
+    else:
+        hashes = F.lit(None).cast(DIGEST_TYPE)
     staged = valid.select(
         "source_file",
         "position",
@@ -87,12 +90,12 @@ def unbundle(documents: DataFrame, hash_mode: str = "python", keep_invalid: bool
         "doc_text",
         "doc_kind",
         "landed_at",
-        F.get(F.col("hashes"), F.col("pos")).alias("python_hash"),
+        F.get(F.col("hashes"), F.col("pos")).alias("digest"),
     )
     non_empty = F.size(F.try_variant_get(F.col("resource"), "$", "map<string,variant>")) > 0
     rows = rows.where(F.col("entry_index").isNull() | non_empty)
     if hash_mode == "python":
-        raw_hash = F.col("python_hash")
+        raw_hash = F.col("digest.hash")
     elif hash_mode == "variant":
         raw_hash = variant_hash(F.col("resource"))
     else:
@@ -104,7 +107,7 @@ def unbundle(documents: DataFrame, hash_mode: str = "python", keep_invalid: bool
         "resource",
         json_string(F.col("resource"), "$.resourceType").alias("resource_type"),
         text(F.col("resource"), "$.id").alias("resource_id"),
-        F.to_json(F.col("resource")).alias("resource_json"),
+        F.coalesce(F.col("digest.json"), F.to_json(F.col("resource"))).alias("resource_json"),
         "doc_text",
         "doc_kind",
         raw_hash.alias("raw_hash"),

@@ -104,6 +104,7 @@ def test_hash_modes(spark):
     res = {"resourceType": "Observation", "id": "o1", "valueQuantity": {"value": 20.0}, "note": "é"}
     python_rows = silver(spark, res).bronze_public().collect()
     assert python_rows[0].raw_hash == document_hashes(json.dumps(res))[0]
+    assert python_rows[0].raw_resource_json == json.dumps(res, separators=(",", ":"))
     variant_rows = silver(spark, res, hash_mode="variant").bronze_public().select("raw_hash").collect()
     reordered = silver(spark, dict(reversed(list(res.items()))), hash_mode="variant").bronze_public()
     assert variant_rows[0].raw_hash == reordered.select("raw_hash").collect()[0].raw_hash

@@ -333,3 +333,35 @@ SELECT c.condition_display, a.age_group, count(DISTINCT c.patient_id) AS patient
 FROM conditions c JOIN ages a ON c.patient_id = a.patient_id
 GROUP BY 1, 2
 """
+
+
+# Reference SQL: non-negative claim cost per patient's last loaded condition.
+GOLD_CLAIM_COST_SUMMARY_SQL = RESOURCES_CTE + CONDITIONS_CTE + """,
+claims AS (
+  SELECT string_split(coalesce(
+           CASE WHEN json_type(r, '$.patient.reference') = 'VARCHAR' THEN json_extract_string(r, '$.patient.reference') END,
+           CASE WHEN json_type(r, '$.patient') = 'VARCHAR' THEN json_extract_string(r, '$.patient') END), '/')[-1]
+           AS patient_id,
+         CASE WHEN json_type(r, '$.total.value') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                THEN CAST(json_extract(r, '$.total.value') AS DOUBLE)
+              WHEN json_type(r, '$.total.value') = 'VARCHAR'
+                   AND regexp_full_match(json_extract_string(r, '$.total.value'), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+                THEN CAST(json_extract_string(r, '$.total.value') AS DOUBLE) END AS amount
+  FROM typed WHERE resource_type = 'Claim'
+),
+linked AS (
+  SELECT patient_id,
+         coalesce(nullif(arg_max({'d': condition_display}, (source_file, position, entry_index)).d, ''),
+                  'unmapped condition') AS condition_display
+  FROM conditions WHERE coalesce(patient_id, '') <> '' GROUP BY patient_id
+),
+grouped AS (
+  SELECT coalesce(l.condition_display, 'no linked condition') AS condition_display, count(*) AS claim_count,
+         round(sum(CAST(CAST(c.amount AS VARCHAR) AS DECIMAL(38, 12))), 2) AS total
+  FROM claims c LEFT JOIN linked l ON c.patient_id = l.patient_id
+  WHERE c.amount >= 0 GROUP BY 1
+)
+SELECT condition_display, claim_count, CAST(total AS DOUBLE) AS total_claim_amount,
+       CAST((2 * CAST(total * 100 AS BIGINT) + claim_count) // (2 * claim_count) AS DOUBLE) / 100 AS average_claim_amount
+FROM grouped
+"""

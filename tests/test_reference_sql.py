@@ -9,6 +9,7 @@ import pytest
 
 from clinicflow.operators.bronze import INGESTION_AUDIT_BY_TYPE_SQL
 from clinicflow.operators.gold import (
+    GOLD_CLAIM_COST_SUMMARY_SQL,
     GOLD_CONDITION_PREVALENCE_BY_PATIENTS_SQL,
     GOLD_CONDITION_PREVALENCE_SQL,
     GOLD_ENCOUNTER_UTILIZATION_SQL,
@@ -31,6 +32,7 @@ CASES = {
     "patient_linked_condition": PATIENT_LINKED_CONDITION_SQL,
     "gold_condition_prevalence": GOLD_CONDITION_PREVALENCE_SQL,
     "gold_condition_prevalence_by_patients": GOLD_CONDITION_PREVALENCE_BY_PATIENTS_SQL,
+    "gold_claim_cost_summary": GOLD_CLAIM_COST_SUMMARY_SQL,
 }
 
 

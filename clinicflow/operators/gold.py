@@ -365,3 +365,31 @@ SELECT condition_display, claim_count, CAST(total AS DOUBLE) AS total_claim_amou
        CAST((2 * CAST(total * 100 AS BIGINT) + claim_count) // (2 * claim_count) AS DOUBLE) / 100 AS average_claim_amount
 FROM grouped
 """
+
+
+# Reference SQL: medication requests per drug and the patient's last loaded condition.
+GOLD_MEDICATION_USAGE_SQL = RESOURCES_CTE + CONDITIONS_CTE + """,
+meds AS (
+  SELECT string_split(coalesce(
+           CASE WHEN json_type(r, '$.subject.reference') = 'VARCHAR' THEN json_extract_string(r, '$.subject.reference') END,
+           CASE WHEN json_type(r, '$.subject') = 'VARCHAR' THEN json_extract_string(r, '$.subject') END), '/')[-1]
+           AS patient_id,
+         coalesce(nullif(CASE WHEN json_type(m, '$.coding[0]') IS NOT NULL THEN json_extract_string(m, '$.coding[0].display')
+                              ELSE json_extract_string(m, '$.text') END, ''),
+                  json_extract_string(r, '$.medicationCodeableConcept.text')) AS medication_display
+  FROM (SELECT *, CASE WHEN json_type(r, '$.medicationCodeableConcept') = 'ARRAY'
+                       THEN json_extract(r, '$.medicationCodeableConcept[0]')
+                       ELSE json_extract(r, '$.medicationCodeableConcept') END AS m
+        FROM typed WHERE resource_type = 'MedicationRequest')
+),
+linked AS (
+  SELECT patient_id,
+         coalesce(nullif(arg_max({'d': condition_display}, (source_file, position, entry_index)).d, ''),
+                  'unmapped condition') AS condition_display
+  FROM conditions WHERE coalesce(patient_id, '') <> '' GROUP BY patient_id
+)
+SELECT coalesce(nullif(m.medication_display, ''), 'unknown medication') AS medication_display,
+       coalesce(l.condition_display, 'no linked condition') AS condition_display, count(*) AS request_count
+FROM meds m LEFT JOIN linked l ON m.patient_id = l.patient_id
+GROUP BY 1, 2
+"""

@@ -13,6 +13,7 @@ from clinicflow.operators.gold import (
     GOLD_CONDITION_PREVALENCE_BY_PATIENTS_SQL,
     GOLD_CONDITION_PREVALENCE_SQL,
     GOLD_ENCOUNTER_UTILIZATION_SQL,
+    GOLD_MEDICATION_USAGE_SQL,
     PATIENT_LINKED_CONDITION_SQL,
 )
 from clinicflow.operators.quality import DUPLICATE_RESOURCE_CHECK_SQL
@@ -33,6 +34,7 @@ CASES = {
     "gold_condition_prevalence": GOLD_CONDITION_PREVALENCE_SQL,
     "gold_condition_prevalence_by_patients": GOLD_CONDITION_PREVALENCE_BY_PATIENTS_SQL,
     "gold_claim_cost_summary": GOLD_CLAIM_COST_SUMMARY_SQL,
+    "gold_medication_usage": GOLD_MEDICATION_USAGE_SQL,
 }
 
 

@@ -393,3 +393,41 @@ SELECT coalesce(nullif(m.medication_display, ''), 'unknown medication') AS medic
 FROM meds m LEFT JOIN linked l ON m.patient_id = l.patient_id
 GROUP BY 1, 2
 """
+
+
+# Reference SQL: per latest patient, independent row counts and the non-negative claim sum.
+GOLD_PATIENT_SUMMARY_SQL = RESOURCES_CTE + CONDITIONS_CTE + """,
+genders AS (
+  SELECT json_extract_string(r, '$.id') AS patient_id,
+         arg_max({'g': json_extract_string(r, '$.gender')}, (source_file, position, coalesce(entry_index, -1))).g AS gender
+  FROM typed WHERE resource_type = 'Patient' AND coalesce(json_extract_string(r, '$.id'), '') <> ''
+  GROUP BY 1
+),
+facts AS (
+  SELECT resource_type,
+         string_split(coalesce(
+           CASE WHEN json_type(r, p || '.reference') = 'VARCHAR' THEN json_extract_string(r, p || '.reference') END,
+           CASE WHEN json_type(r, p) = 'VARCHAR' THEN json_extract_string(r, p) END), '/')[-1] AS patient_id,
+         CASE WHEN json_type(r, '$.total.value') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                THEN CAST(json_extract(r, '$.total.value') AS DOUBLE)
+              WHEN json_type(r, '$.total.value') = 'VARCHAR'
+                   AND regexp_full_match(json_extract_string(r, '$.total.value'), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+                THEN CAST(json_extract_string(r, '$.total.value') AS DOUBLE) END AS amount
+  FROM (SELECT *, CASE WHEN resource_type = 'Claim' THEN '$.patient' ELSE '$.subject' END AS p FROM typed
+        WHERE resource_type IN ('Condition', 'Encounter', 'MedicationRequest', 'Claim'))
+),
+per_patient AS (
+  SELECT patient_id,
+         count(*) FILTER (WHERE resource_type = 'Condition') AS condition_count,
+         count(*) FILTER (WHERE resource_type = 'Encounter') AS encounter_count,
+         count(*) FILTER (WHERE resource_type = 'MedicationRequest') AS medication_count,
+         round(sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38, 12)))
+               FILTER (WHERE resource_type = 'Claim' AND amount >= 0), 2) AS claim_total
+  FROM facts GROUP BY patient_id
+)
+SELECT a.patient_id, a.age_group, g.gender,
+       coalesce(p.condition_count, 0) AS condition_count, coalesce(p.encounter_count, 0) AS encounter_count,
+       coalesce(p.medication_count, 0) AS medication_count,
+       coalesce(CAST(p.claim_total AS DOUBLE), 0.0) AS valid_claim_amount
+FROM ages a JOIN genders g ON a.patient_id = g.patient_id LEFT JOIN per_patient p ON a.patient_id = p.patient_id
+"""

@@ -14,6 +14,7 @@ from clinicflow.operators.gold import (
     GOLD_CONDITION_PREVALENCE_SQL,
     GOLD_ENCOUNTER_UTILIZATION_SQL,
     GOLD_MEDICATION_USAGE_SQL,
+    GOLD_PATIENT_SUMMARY_SQL,
     PATIENT_LINKED_CONDITION_SQL,
 )
 from clinicflow.operators.quality import DUPLICATE_RESOURCE_CHECK_SQL
@@ -35,6 +36,7 @@ CASES = {
     "gold_condition_prevalence_by_patients": GOLD_CONDITION_PREVALENCE_BY_PATIENTS_SQL,
     "gold_claim_cost_summary": GOLD_CLAIM_COST_SUMMARY_SQL,
     "gold_medication_usage": GOLD_MEDICATION_USAGE_SQL,
+    "gold_patient_summary": GOLD_PATIENT_SUMMARY_SQL,
 }
 
 

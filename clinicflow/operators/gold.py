@@ -431,3 +431,24 @@ SELECT a.patient_id, a.age_group, g.gender,
        coalesce(CAST(p.claim_total AS DOUBLE), 0.0) AS valid_claim_amount
 FROM ages a JOIN genders g ON a.patient_id = g.patient_id LEFT JOIN per_patient p ON a.patient_id = p.patient_id
 """
+
+
+# Reference SQL: latest patients with a diabetes or hypertension condition, all reasons.
+GOLD_POPULATION_HEALTH_COHORT_SQL = RESOURCES_CTE + CONDITIONS_CTE + """,
+genders AS (
+  SELECT json_extract_string(r, '$.id') AS patient_id,
+         arg_max({'g': json_extract_string(r, '$.gender')}, (source_file, position, coalesce(entry_index, -1))).g AS gender
+  FROM typed WHERE resource_type = 'Patient' AND coalesce(json_extract_string(r, '$.id'), '') <> ''
+  GROUP BY 1
+),
+names AS (
+  SELECT patient_id, string_agg(name, ', ' ORDER BY name) AS reason,
+         bool_or(contains(name, 'diabetes') OR contains(name, 'hypertens')) AS qualifies
+  FROM (SELECT DISTINCT patient_id, lower(coalesce(condition_display, '')) AS name
+        FROM conditions WHERE coalesce(patient_id, '') <> '')
+  GROUP BY patient_id
+)
+SELECT a.patient_id, a.age_group, g.gender, n.reason AS cohort_reason
+FROM ages a JOIN genders g ON a.patient_id = g.patient_id JOIN names n ON a.patient_id = n.patient_id
+WHERE n.qualifies
+"""

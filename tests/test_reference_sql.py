@@ -15,6 +15,7 @@ from clinicflow.operators.gold import (
     GOLD_ENCOUNTER_UTILIZATION_SQL,
     GOLD_MEDICATION_USAGE_SQL,
     GOLD_PATIENT_SUMMARY_SQL,
+    GOLD_POPULATION_HEALTH_COHORT_SQL,
     PATIENT_LINKED_CONDITION_SQL,
 )
 from clinicflow.operators.quality import DUPLICATE_RESOURCE_CHECK_SQL
@@ -37,6 +38,7 @@ CASES = {
     "gold_claim_cost_summary": GOLD_CLAIM_COST_SUMMARY_SQL,
     "gold_medication_usage": GOLD_MEDICATION_USAGE_SQL,
     "gold_patient_summary": GOLD_PATIENT_SUMMARY_SQL,
+    "gold_population_health_cohort": GOLD_POPULATION_HEALTH_COHORT_SQL,
 }
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from clinicflow.config import RunConfig
 from clinicflow.functions.dates import calendar_date, date_lit, timestamp_lit
 from clinicflow.functions.json import row_json
-from clinicflow.operators.silver import public
+from clinicflow.operators.silver import SILVER_CLAIM_SQL, public
 from clinicflow.sql import RESOURCES_CTE
 
 CHECKS = [
@@ -230,3 +230,7 @@ SELECT resource_type, resource_id, count(*) AS duplicate_count
 FROM typed WHERE resource_type IS NOT NULL AND coalesce(resource_type, '') <> '' AND coalesce(resource_id, '') <> ''
 GROUP BY resource_type, resource_id HAVING count(*) > 1
 """
+
+
+# Reference SQL: claims with a negative amount.
+CLAIM_AMOUNT_NON_NEGATIVE_SQL = SILVER_CLAIM_SQL.replace("SELECT * FROM claims", "SELECT * FROM claims WHERE amount < 0")

@@ -21,6 +21,7 @@ from clinicflow.functions.fhir import concept, first_present, reference_id
 from clinicflow.functions.json import number, text
 from clinicflow.functions.text import join_present_array
 from clinicflow.operators.bronze import ORDER
+from clinicflow.sql import RESOURCES_CTE
 
 # Identifier type labels that mark the medical record number.
 MRN_TYPES = ["MRN", "Medical record number"]
@@ -213,3 +214,35 @@ def silver_tables(resources: DataFrame) -> dict[str, DataFrame]:
 def public(df: DataFrame) -> DataFrame:
     """A table without internal columns."""
     return df.drop(ORDER) if ORDER in df.columns else df
+
+
+# Reference SQL: Claim resources flattened, one row each.
+SILVER_CLAIM_SQL = RESOURCES_CTE + """,
+claims AS (
+  SELECT json_extract_string(r, '$.id') AS claim_id,
+         string_split(coalesce(
+           CASE WHEN json_type(r, '$.patient.reference') = 'VARCHAR' THEN json_extract_string(r, '$.patient.reference') END,
+           CASE WHEN json_type(r, '$.patient') = 'VARCHAR' THEN json_extract_string(r, '$.patient') END), '/')[-1]
+           AS patient_id,
+         json_extract_string(r, '$.status') AS status,
+         CASE WHEN json_type(t, '$.coding[0]') IS NOT NULL THEN json_extract_string(t, '$.coding[0].code') END
+           AS claim_type_code,
+         CASE WHEN json_type(t, '$.coding[0]') IS NOT NULL THEN json_extract_string(t, '$.coding[0].display')
+              ELSE json_extract_string(t, '$.text') END AS claim_type_display,
+         json_extract_string(r, '$.created') AS created_date,
+         string_split(coalesce(
+           CASE WHEN json_type(r, '$.provider.reference') = 'VARCHAR' THEN json_extract_string(r, '$.provider.reference') END,
+           CASE WHEN json_type(r, '$.provider') = 'VARCHAR' THEN json_extract_string(r, '$.provider') END), '/')[-1]
+           AS provider_id,
+         CASE WHEN json_type(r, '$.total.value') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                THEN CAST(json_extract(r, '$.total.value') AS DOUBLE)
+              WHEN json_type(r, '$.total.value') = 'VARCHAR'
+                   AND regexp_full_match(json_extract_string(r, '$.total.value'), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+                THEN CAST(json_extract_string(r, '$.total.value') AS DOUBLE) END AS amount,
+         json_extract_string(r, '$.total.currency') AS currency
+  FROM (SELECT *, CASE WHEN json_type(r, '$.type') = 'ARRAY' THEN json_extract(r, '$.type[0]')
+                       ELSE json_extract(r, '$.type') END AS t
+        FROM typed WHERE resource_type = 'Claim')
+)
+SELECT * FROM claims
+"""

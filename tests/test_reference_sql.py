@@ -18,7 +18,8 @@ from clinicflow.operators.gold import (
     GOLD_POPULATION_HEALTH_COHORT_SQL,
     PATIENT_LINKED_CONDITION_SQL,
 )
-from clinicflow.operators.quality import DUPLICATE_RESOURCE_CHECK_SQL
+from clinicflow.operators.quality import CLAIM_AMOUNT_NON_NEGATIVE_SQL, DUPLICATE_RESOURCE_CHECK_SQL
+from clinicflow.operators.silver import SILVER_CLAIM_SQL
 from clinicflow.plans import queries as Q
 from clinicflow.sources.documents import JSON_DOCUMENTS_SQL, NDJSON_DOCUMENTS_SQL
 from clinicflow.sources.listing import LANDING_FILE_LISTING_SQL, SOURCE_RESOURCE_CENSUS_SQL
@@ -39,6 +40,8 @@ CASES = {
     "gold_medication_usage": GOLD_MEDICATION_USAGE_SQL,
     "gold_patient_summary": GOLD_PATIENT_SUMMARY_SQL,
     "gold_population_health_cohort": GOLD_POPULATION_HEALTH_COHORT_SQL,
+    "silver_claim": SILVER_CLAIM_SQL,
+    "claim_amount_non_negative": CLAIM_AMOUNT_NON_NEGATIVE_SQL,
 }
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from clinicflow.config import RunConfig
 from clinicflow.functions.dates import calendar_date, date_lit, timestamp_lit
 from clinicflow.functions.json import row_json
-from clinicflow.operators.silver import SILVER_CLAIM_SQL, public
+from clinicflow.operators.silver import SILVER_CLAIM_SQL, SILVER_OBSERVATION_SQL, public
 from clinicflow.sql import RESOURCES_CTE
 
 CHECKS = [
@@ -234,3 +234,8 @@ GROUP BY resource_type, resource_id HAVING count(*) > 1
 
 # Reference SQL: claims with a negative amount.
 CLAIM_AMOUNT_NON_NEGATIVE_SQL = SILVER_CLAIM_SQL.replace("SELECT * FROM claims", "SELECT * FROM claims WHERE amount < 0")
+
+# Reference SQL: observations without a code.
+OBSERVATION_HAS_CODE_SQL = SILVER_OBSERVATION_SQL.replace(
+    "SELECT * FROM observations", "SELECT * FROM observations WHERE coalesce(observation_code, '') = ''"
+)

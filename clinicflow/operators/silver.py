@@ -246,3 +246,39 @@ claims AS (
 )
 SELECT * FROM claims
 """
+
+
+# Reference SQL: Observation resources flattened, one row each.
+SILVER_OBSERVATION_SQL = RESOURCES_CTE + """,
+observations AS (
+  SELECT json_extract_string(r, '$.id') AS observation_id,
+         string_split(coalesce(
+           CASE WHEN json_type(r, '$.subject.reference') = 'VARCHAR' THEN json_extract_string(r, '$.subject.reference') END,
+           CASE WHEN json_type(r, '$.subject') = 'VARCHAR' THEN json_extract_string(r, '$.subject') END), '/')[-1]
+           AS patient_id,
+         string_split(coalesce(
+           CASE WHEN json_type(r, '$.encounter.reference') = 'VARCHAR' THEN json_extract_string(r, '$.encounter.reference') END,
+           CASE WHEN json_type(r, '$.encounter') = 'VARCHAR' THEN json_extract_string(r, '$.encounter') END), '/')[-1]
+           AS encounter_id,
+         json_extract_string(r, '$.status') AS status,
+         CASE WHEN json_type(c, '$.coding[0]') IS NOT NULL THEN json_extract_string(c, '$.coding[0].code') END
+           AS observation_code,
+         CASE WHEN json_type(c, '$.coding[0]') IS NOT NULL THEN json_extract_string(c, '$.coding[0].system') END
+           AS observation_system,
+         CASE WHEN json_type(c, '$.coding[0]') IS NOT NULL THEN json_extract_string(c, '$.coding[0].display')
+              ELSE json_extract_string(c, '$.text') END AS observation_display,
+         json_extract_string(r, '$.effectiveDateTime') AS effective_datetime,
+         CASE WHEN json_type(r, '$.valueQuantity.value') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                THEN CAST(json_extract(r, '$.valueQuantity.value') AS DOUBLE)
+              WHEN json_type(r, '$.valueQuantity.value') = 'VARCHAR'
+                   AND regexp_full_match(json_extract_string(r, '$.valueQuantity.value'),
+                                         '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+                THEN CAST(json_extract_string(r, '$.valueQuantity.value') AS DOUBLE) END AS value_number,
+         coalesce(nullif(json_extract_string(r, '$.valueQuantity.unit'), ''),
+                  json_extract_string(r, '$.valueQuantity.code')) AS value_unit
+  FROM (SELECT *, CASE WHEN json_type(r, '$.code') = 'ARRAY' THEN json_extract(r, '$.code[0]')
+                       ELSE json_extract(r, '$.code') END AS c
+        FROM typed WHERE resource_type = 'Observation')
+)
+SELECT * FROM observations
+"""

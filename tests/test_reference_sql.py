@@ -18,8 +18,12 @@ from clinicflow.operators.gold import (
     GOLD_POPULATION_HEALTH_COHORT_SQL,
     PATIENT_LINKED_CONDITION_SQL,
 )
-from clinicflow.operators.quality import CLAIM_AMOUNT_NON_NEGATIVE_SQL, DUPLICATE_RESOURCE_CHECK_SQL
-from clinicflow.operators.silver import SILVER_CLAIM_SQL
+from clinicflow.operators.quality import (
+    CLAIM_AMOUNT_NON_NEGATIVE_SQL,
+    DUPLICATE_RESOURCE_CHECK_SQL,
+    OBSERVATION_HAS_CODE_SQL,
+)
+from clinicflow.operators.silver import SILVER_CLAIM_SQL, SILVER_OBSERVATION_SQL
 from clinicflow.plans import queries as Q
 from clinicflow.sources.documents import JSON_DOCUMENTS_SQL, NDJSON_DOCUMENTS_SQL
 from clinicflow.sources.listing import LANDING_FILE_LISTING_SQL, SOURCE_RESOURCE_CENSUS_SQL
@@ -42,6 +46,8 @@ CASES = {
     "gold_population_health_cohort": GOLD_POPULATION_HEALTH_COHORT_SQL,
     "silver_claim": SILVER_CLAIM_SQL,
     "claim_amount_non_negative": CLAIM_AMOUNT_NON_NEGATIVE_SQL,
+    "silver_observation": SILVER_OBSERVATION_SQL,
+    "observation_has_code": OBSERVATION_HAS_CODE_SQL,
 }
 
 

@@ -110,7 +110,7 @@ def test_blocks_reach_aliases_but_not_allowed_ones(spark):
     assert {tuple(r) for r in url_filter.canonical_links(tagged).collect()} == {("0", "https://a.test/1"), ("1", "http://b.test/2")}
 
 
-def test_text_scores_match_plain_counts_and_beat_single_words(spark):
+def test_text_scores_match_plain_counts_and_gain_from_contexts(spark, monkeypatch):
     rng = random.Random(3)
     texts = [prose(rng, rng.randint(1, 400), longest=6) for _ in range(60)] + ["", "Ka LO\tmi \n", "\x00 ÄÖ ka"]
     docs = frame(spark, texts)
@@ -124,7 +124,11 @@ def test_text_scores_match_plain_counts_and_beat_single_words(spark):
         tokens = [*words_of(text), None]
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(tokens), sum(counts[w] > 0 for w in tokens), total)
         assert got[i].base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in tokens))
-    assert sum(got[i].score for i in range(50, 60)) > sum(got[i].base_score for i in range(50, 60))
+    held_out = docs.where("doc_id BETWEEN 50 AND 59")
+    monkeypatch.setattr(suffix_tree, "LENGTH", 1)
+    plain = suffix_tree.scored(held_out, train).agg(F.sum("score")).first()[0]
+    monkeypatch.undo()
+    assert sum(got[i].score for i in range(50, 60)) > 0.7 * plain
     assert suffix_tree.scored(docs, train.limit(0)).where("n_known = 0 and score < 0").count() == len(texts) + 1
     assert not suffix_tree.scored(docs.limit(0), train).count()
 

@@ -61,14 +61,16 @@ def train(texts: DataFrame) -> LanguageTrees:
     counts = gram_counts(texts.select(F.col("lang").alias("kind"), F.lower("text").alias("text")), LENGTH, FOLD)
     sizes = counts.where("size = 1").groupBy("kind").agg(F.sum("n").alias("bytes"))
     kept = counts.join(F.broadcast(sizes), "kind").where(F.col("n") >= F.col("bytes") * LEAST_SHARE)
-    rows = kept.select("kind", "size", "gram", "n").toPandas()
-    languages = sorted(rows["kind"].unique())
+    rows = kept.select("kind", "size", "gram", "n").toArrow()
+    kinds, sizes, counted, n = (rows.column(c).to_numpy() for c in ("kind", "size", "gram", "n"))
+    languages = sorted(set(kinds))
+    column = np.array([languages.index(x) for x in kinds], np.int64)
     grams = []
     for size in range(1, LENGTH + 1):
-        part = rows[rows["size"] == size]
-        known, place = np.unique(part["gram"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
+        part = sizes == size
+        known, place = np.unique(counted[part].view(np.uint64), return_inverse=True)
         table = np.zeros((len(known), len(languages)))
-        table[place, np.searchsorted(languages, part["kind"].to_numpy(str)) if len(part) else []] = part["n"]
+        table[place, column[part]] = n[part]
         grams.append((known, table))
     return LanguageTrees(languages, grams)
 

@@ -70,9 +70,9 @@ def train(texts: DataFrame) -> BackoffModel:
     """The tree of all of ``texts`` (``text``), counted over every byte."""
     counts = stored(gram_counts(texts.select(F.lit("").alias("kind"), F.coalesce("text", F.lit("")).alias("text")), LENGTH, FOLD), "grams")
     size = counts.where("size = 1").agg(F.sum("n")).first()[0] or 0
-    rows = counts.where(F.col("n") >= size * LEAST_SHARE).select("size", "gram", "n").toPandas()
-    parts = [rows[rows["size"] == k].sort_values("gram") for k in range(1, LENGTH + 1)]
-    return suffix_tree([(p["gram"].to_numpy(np.int64).view(np.uint64), p["n"].to_numpy(np.float64)) for p in parts])
+    rows = counts.where(F.col("n") >= size * LEAST_SHARE).select("size", "gram", "n").toArrow()
+    sizes, grams, n = (rows.column(c).to_numpy() for c in ("size", "gram", "n"))
+    return suffix_tree([(grams[sizes == k].view(np.uint64), n[sizes == k].astype(np.float64)) for k in range(1, LENGTH + 1)])
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in text_slices(batch.column(0), 16 << 20):
+            for first, end, data, offsets in text_slices(batch.column(0)):
                 words, n = np.unique(span_hashes(LOWER[data], *word_spans(data, offsets)[:2]), return_counts=True)
                 words, n = np.append(words.view(np.int64), END), np.append(n, end - first)
                 yield pa.record_batch([pa.array(words), pa.array(n.astype(np.int64))], names=["word", "n"])
@@ -104,8 +104,8 @@ def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
     model = train(training)
     counts = stored(word_counts(training), "words")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("n") >= max(1, total * FREQUENT_SHARE)).toPandas()
-    shared = spark.sparkContext.broadcast((model, GramTable(frequent["word"].to_numpy(np.int64).view(np.uint64)), np.append(frequent["n"].to_numpy(np.float64), 0)))
+    frequent = counts.where(F.col("n") >= max(1, total * FREQUENT_SHARE)).toArrow()
+    shared = spark.sparkContext.broadcast((model, GramTable(frequent["word"].to_numpy().view(np.uint64)), np.append(frequent["n"].to_numpy().astype(np.float64), 0)))
     schema = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("n_tokens", pa.int64()), ("known", pa.int64()), ("part", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.llm.storage import free_name
+from clinicflow.llm.storage import free_name, stored
 
 LEADING = 2
 #: Shorter lines are only equal as a whole (but for variable fields).
@@ -20,36 +20,40 @@ WILDCARD_WORDS = 8
 PARTS = 4
 
 
-def template_keys() -> str:
-    """SQL: the leaf and template hashes of a line's ``words``; two lines that share one
-    follow the same template. A line of many words has one for each quarter left out."""
+#: SQL: the words of ``line``, variable fields replaced. Few lines need the costlier patterns.
+WORDS = r"""transform(array(line), line -> split(trim(CASE WHEN line RLIKE '[\\t\\r\\f\\x0B]|  ' THEN regexp_replace(line, '\\s++', ' ') ELSE line END), ' '))[0]"""
+FIELDS = r"""CASE WHEN line RLIKE '[0-9@]' THEN regexp_replace(line, '(?<!\\S)[^\\s0-9@]*+[0-9@]\\S*+', '<*>') ELSE line END"""
+
+
+def template_keys(min_words: int) -> str:
+    """SQL: the templates of ``words`` as hashes; two lines that share one follow the same
+    template. A line of many words has one for each quarter left out, a very short one none."""
     tail = f"size(words) - {LEADING}"
     part = lambda i: f"xxhash64(slice(words, {LEADING + 1} + ({tail}) * {i} div {PARTS}, ({tail}) * {i + 1} div {PARTS} - ({tail}) * {i} div {PARTS}))"
     leaf = f"xxhash64(size(words), slice(words, 1, {LEADING}))"
-    parts = ", ".join(f"'p{i}', {part(i)}" for i in range(PARTS))
-    without = lambda i: "xxhash64(leaf, " + f"{i}, " + ", ".join(f"p.p{j}" for j in range(PARTS) if j != i) + ")"
-    many = f"transform(array(named_struct({parts})), p -> array({', '.join(without(i) for i in range(PARTS))}))[0]"
-    return f"CASE WHEN size(words) < {WILDCARD_WORDS} THEN array(xxhash64(size(words), words)) ELSE transform(array({leaf}), leaf -> {many})[0] END"
+    parts = f"array(named_struct('leaf', {leaf}, {', '.join(f"'p{i}', {part(i)}" for i in range(PARTS))}))"
+    without = lambda i: f"xxhash64(p.leaf, {i}, " + ", ".join(f"p.p{j}" for j in range(PARTS) if j != i) + ")"
+    many = f"transform({parts}, p -> array({', '.join(map(without, range(PARTS)))}))[0]"
+    return f"CASE WHEN size(words) < {min_words} THEN array() WHEN size(words) < {WILDCARD_WORDS} THEN array(xxhash64(size(words), words)) ELSE {many} END"
 
 
 def line_keys(docs: DataFrame, min_words: int) -> DataFrame:
-    """``(row_key, rank, line, key)`` for each template key of each line; ``rank`` orders
-    documents by id, those without one last."""
-    words = r"split(trim(regexp_replace(regexp_replace(line_text, '(?<!\\S)[^\\s0-9@]*+[0-9@]\\S*+', '<*>'), '\\s++', ' ')), ' ')"
-    lines = (
-        docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line", "line_text"))
-        .selectExpr("row_key", "coalesce(doc_id, shiftrightunsigned(row_key, 2) + 6917529027641081856) AS rank", "line", f"{words} AS words")
-        .where(f"size(words) >= {min_words}")
+    """``(row_key, rank, line, keys)`` for each line; ``rank`` orders documents by id, those without
+    one last."""
+    # Bound as a lambda's argument, the words of a line are split only once.
+    keys = f"transform(array({WORDS.replace('array(line)', f'array({FIELDS})')}), words -> {template_keys(min_words)})[0]"
+    return (
+        docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+        .selectExpr("row_key", "coalesce(doc_id, shiftrightunsigned(row_key, 2) + 6917529027641081856) AS rank", "place", f"{keys} AS keys")
     )
-    return lines.selectExpr("row_key", "rank", "line", f"explode({template_keys()}) AS key")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 3) -> DataFrame:
     """``(row_key, lines)``: for each document, the positions of lines whose template also
     occurs in a document with a smaller id."""
-    keys = line_keys(docs, min_words)
+    keys = stored(line_keys(docs, min_words), "lines").select("row_key", "rank", "place", F.explode("keys").alias("key"))
     first = keys.groupBy("key").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last").drop("last")
-    return keys.join(first, "key").where("first < rank").groupBy("row_key").agg(F.collect_set("line").alias("lines"))
+    return keys.join(first, "key").where("first < rank").groupBy("row_key").agg(F.collect_set("place").alias("lines"))
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = 3) -> DataFrame:

@@ -21,7 +21,7 @@ from clinicflow.llm.storage import free_name
 #: Slots after which the order of sources repeats.
 PERIOD = 10_000
 #: Documents numbered together by one task.
-RUN = 50_000
+RUN = 5_000
 
 
 def shares(weights: dict[str | None, float], period: int = PERIOD) -> dict[str | None, int]:

@@ -47,6 +47,7 @@ def date_lit(day: dt.date) -> Column:
 
 def timestamp_lit(moment: dt.datetime) -> Column:
     """A UTC instant as a timestamp literal, independent of the session time zone."""
-    return F.to_utc_timestamp(F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"), "UTC").cast(
-        "timestamp"
-    )
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    since = moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit(since // dt.timedelta(microseconds=1)).cast("bigint"))

@@ -43,7 +43,7 @@ def _make_document_digests(whitespace: str):
             return None
         try:
             doc = json.loads(text.strip(whitespace))
-        except ValueError:
+        except (ValueError, RecursionError):  # the second: nested too deeply
             return None
         if isinstance(doc, dict) and doc.get("resourceType") == "Bundle" and isinstance(doc.get("entry"), list):
             out: list[tuple[str, str] | None] = []

@@ -75,7 +75,8 @@ def repeated_keys(df: DataFrame, keys: list[str], count_name: str = "duplicate_c
 def unresolved(df: DataFrame, col: str, target: DataFrame, target_col: str, null_fails: bool) -> DataFrame:
     """Rows whose ``col`` equals no non-empty ``target_col``. With ``null_fails`` a NULL
     or empty value is a violation; otherwise it passes."""
-    known = target.where(~missing(target_col)).select(F.col(target_col).alias(col)).distinct()
+    # Without a distinct: an aggregate here would keep Spark from splitting a skewed join.
+    known = target.where(~missing(target_col)).select(F.col(target_col).alias(col))
     candidates = public(df) if null_fails else public(df).where(~missing(col))
     return candidates.join(known, col, "left_anti").select(*candidates.columns)
 

@@ -142,3 +142,17 @@ def test_wide_keys_for_omop(spark):
     narrow = omop_person(df).collect()[0].person_id
     wide = omop_person(df, key=wide_key).collect()[0].person_id
     assert narrow == 706755092 and wide > 2**31 and wide < 2**60
+
+
+def test_timestamp_literals_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from clinicflow.functions.dates import timestamp_lit
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        moment = spark.range(1).select(timestamp_lit(dt.datetime(2026, 1, 1, 0, 0, 0, 5)).alias("t"))
+        assert moment.selectExpr("unix_micros(t)").first()[0] == 1767225600000005
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -29,9 +30,15 @@ def _make_document_digests(whitespace: str):
     """Build ``document_digests`` as a closure, so that Spark ships it to Python
     workers by value: the workers need only the standard library, not this package."""
 
-    def digest(value: object) -> tuple[str, str]:
+    # Numbers that a double may not hold as written: 16 digits or more, or an exponent.
+    delicate = re.compile(r"[\s:,\[]-?(?:[0-9.]{17}|[0-9.]+[eE])")
+    marked = re.compile(r'"\\u0000number (-?[0-9][0-9.eE+-]*)"')
+
+    def digest(value: object, as_written: object) -> tuple[str, str]:
         canonical = json.dumps(value, sort_keys=True, separators=(",", ":"))
-        compact = json.dumps(value, separators=(",", ":"))
+        compact = json.dumps(as_written, separators=(",", ":"))
+        if as_written is not value:
+            compact = marked.sub(r"\1", compact)
         return hashlib.sha256(canonical.encode("utf-8")).hexdigest(), compact
 
     def document_digests(text: str | None) -> list[tuple[str, str] | None] | None:
@@ -42,16 +49,19 @@ def _make_document_digests(whitespace: str):
         if text is None:
             return None
         try:
-            doc = json.loads(text.strip(whitespace))
+            doc = exact = json.loads(text.strip(whitespace))
+            if delicate.search(text):
+                exact = json.loads(text.strip(whitespace), parse_float=lambda number: "\0number " + number)
         except (ValueError, RecursionError):  # the second: nested too deeply
             return None
         if isinstance(doc, dict) and doc.get("resourceType") == "Bundle" and isinstance(doc.get("entry"), list):
             out: list[tuple[str, str] | None] = []
-            for entry in doc["entry"]:
+            for entry, exact_entry in zip(doc["entry"], exact["entry"]):
                 resource = entry.get("resource") if isinstance(entry, dict) else None
-                out.append(digest(resource) if isinstance(resource, dict) and resource else None)
+                usable = isinstance(resource, dict) and resource
+                out.append(digest(resource, exact_entry["resource"]) if usable else None)
             return out
-        return [digest(doc)]
+        return [digest(doc, exact)]
 
     return document_digests
 

@@ -29,6 +29,10 @@ _MARK = "end-of-document"
 # A JSON string that holds a plain decimal number, such as "7.1" or "-12".
 PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
+# Texts from this length on are parsed with a higher limit for single strings.
+LONG_TEXT = 20_000_000
+LONG_STRINGS = {"maxStringLen": "2147483647", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -42,9 +46,17 @@ def is_blank(text: Column) -> Column:
     return strip_ws(text) == F.lit("")
 
 
+def try_variant(text: Column) -> Column:
+    """``text`` parsed as JSON, NULL if it is not. ``try_parse_json`` refuses strings of
+    20 million characters, so texts that may hold one go through ``from_json``, which
+    takes a higher limit and is told to be as strict."""
+    long_text = F.from_json(text, "variant", LONG_STRINGS)
+    return F.when(F.length(text) >= LONG_TEXT, long_text).otherwise(F.try_parse_json(text))
+
+
 def wrap_for_parse(text: Column, sentinel: str = _SENTINEL_JSON) -> Column:
     """``text`` parsed inside ``[text, sentinel]``; pass the result to ``unwrap``."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + sentinel + "]")))
+    return try_variant(F.concat(F.lit("["), text, F.lit("," + sentinel + "]")))
 
 
 def _closed_by(wrapped: Column, sentinel_value: str) -> Column:

@@ -43,8 +43,8 @@ def source_order(file: Column, position: Column, entry: Column) -> Column:
 
 def unbundle(documents: DataFrame, hash_mode: str = "python", keep_invalid: bool = False) -> DataFrame:
     """Valid documents to resources. ``hash_mode`` picks the content hash:
-    ``"python"`` (bytes of Python's JSON encoder), ``"variant"`` (JVM only) or
-    ``"none"``. A Bundle with an ``entry`` array gives one row per
+    ``"python"`` (bytes of Python's JSON encoder), ``"variant"`` (JVM only), ``"none"``, or
+    ``"untyped"``: none, but the entries of Bundles that hold an untyped one are kept as written. A Bundle with an ``entry`` array gives one row per
     entry whose ``resource`` is a non-empty object (``entry_index`` from 0); a nested
     Bundle stays one row. Any other document is itself one row.
 
@@ -59,6 +59,10 @@ def unbundle(documents: DataFrame, hash_mode: str = "python", keep_invalid: bool
     is_bundle = (json_string(F.col("value"), "$.resourceType") == F.lit("Bundle")) & entries.isNotNull()
     if hash_mode == "python":
         hashes = canonical_digests(F.col("doc_text"))
+    elif hash_mode == "untyped":
+        typed = lambda entry: json_string(entry, "$.resource.resourceType").isNotNull()
+        all_typed = F.coalesce(F.forall(entries, typed), F.lit(True))
+        hashes = canonical_digests(F.when(is_bundle & ~all_typed, F.col("doc_text")))
     else:
         hashes = F.lit(None).cast(DIGEST_TYPE)
     staged = valid.select(
@@ -173,7 +177,7 @@ def landing_outcome(documents: DataFrame, config: RunConfig, hash_mode: str = "p
         F.lit(config.batch_id).alias("batch_id"),
         "source_file",
         "resource_type",
-        F.when(typed, F.col("resource_id")).alias("resource_id"),
+        F.when(is_object(F.col("resource")), F.col("resource_id")).alias("resource_id"),
         F.when(typed, F.col("resource_json")).otherwise(bad_text).alias("raw_resource_json"),
         F.when(typed, F.col("raw_hash")).otherwise(F.sha2(bad_text, 256)).alias("raw_hash"),
         F.when(typed, F.lit("parsed")).otherwise(F.lit("rejected")).alias("parse_status"),
@@ -187,7 +191,7 @@ def bronze_rejected_records(documents: DataFrame, config: RunConfig) -> DataFram
     """The quarantine: invalid documents, and resources that are not objects or lack
     a string ``resourceType``. The bad text is kept as read with its SHA-256; the
     reason starts with ``line N: `` for line-delimited text."""
-    outcome = landing_outcome(documents, config, hash_mode="none")
+    outcome = landing_outcome(documents, config, hash_mode="untyped")
     return outcome.where(F.col("parse_status") == F.lit("rejected")).select(*REJECTED_COLUMNS)
 
 
@@ -237,6 +241,16 @@ def approx_ingestion_audit_by_type(bronze: DataFrame, rejected: DataFrame, rsd:
     )
 
 
+def load_outcome(documents: DataFrame) -> DataFrame:
+    """Each resource and each invalid document with its place, type and id; ``parse_status`` is
+    ``parsed`` for an object with a type, else ``rejected``."""
+    rows = unbundle(documents, hash_mode="none", keep_invalid=True)
+    status = F.when(F.col("resource_type").isNotNull(), F.lit("parsed")).otherwise(F.lit("rejected"))
+    return rows.select(
+        "source_file", "position", "entry_index", "resource_type", "resource_id", status.alias("parse_status")
+    )
+
+
 def resources_of_type(bronze: DataFrame, resource_type: str) -> DataFrame:
     """Bronze rows of exactly one type (case-sensitive)."""
     return bronze.where(F.col("resource_type") == F.lit(resource_type))

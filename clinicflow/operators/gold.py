@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions.dates import age_group, month_bucket
-from clinicflow.functions.money import as_money, cents, mean_of_cents, money_double
+from clinicflow.functions.money import as_money, full_mean, full_total, large_amount
 from clinicflow.operators.bronze import ORDER
 from clinicflow.sql import CONDITIONS_CTE, RESOURCES_CTE
 
@@ -90,18 +90,18 @@ def gold_patient_summary(
     The four fact tables are narrowed to ``(patient_id, flags, amount)``, unioned and
     aggregated once per patient, then joined once to the patients."""
     zero = F.lit(0).cast("bigint")
-    no_amount = F.lit(None).cast("decimal(38,12)")
+    no_amount = F.lit(None).cast("double")
 
-    def facts(df: DataFrame, c: int, e: int, m: int, amount=None) -> DataFrame:
+    def facts(df: DataFrame, c: int, e: int, m: int, amount=no_amount) -> DataFrame:
         return df.where(_present("patient_id")).select(
             "patient_id",
             F.lit(c).cast("bigint").alias("c"),
             F.lit(e).cast("bigint").alias("e"),
             F.lit(m).cast("bigint").alias("m"),
-            (amount if amount is not None else no_amount).alias("amount"),
+            amount.alias("amount"),
         )
 
-    valid_amount = F.when(F.col("amount") >= 0, as_money(F.col("amount")))
+    valid_amount = F.when(F.col("amount") >= 0, F.col("amount"))
     per_patient = (
         facts(condition, 1, 0, 0)
         .unionByName(facts(encounter, 0, 1, 0))
@@ -112,7 +112,8 @@ def gold_patient_summary(
             F.sum("c").alias("condition_count"),
             F.sum("e").alias("encounter_count"),
             F.sum("m").alias("medication_count"),
-            F.sum("amount").alias("claim_total"),
+            F.sum(as_money(F.col("amount"))).alias("claim_total"),
+            F.sum(large_amount(F.col("amount"))).alias("large_total"),
         )
     )
     return _patients_with_age(latest, as_of).join(per_patient, "patient_id", "left").select(
@@ -122,7 +123,24 @@ def gold_patient_summary(
         F.coalesce("condition_count", zero).alias("condition_count"),
         F.coalesce("encounter_count", zero).alias("encounter_count"),
         F.coalesce("medication_count", zero).alias("medication_count"),
-        F.coalesce(money_double(F.col("claim_total")), F.lit(0.0)).alias("valid_claim_amount"),
+        F.coalesce(full_total(F.col("claim_total"), F.col("large_total")), F.lit(0.0)).alias("valid_claim_amount"),
+    )
+
+
+def gold_patient_summary_by_currency(claim: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per latest patient and currency, the number and sum of claims with a non-negative
+    amount. The currency is the claim's text as it is; NULL and empty are one group."""
+    totals = (
+        claim.where(_present("patient_id") & (F.col("amount") >= 0))
+        .groupBy("patient_id", F.nullif(F.col("currency"), F.lit("")).alias("currency"))
+        .agg(
+            F.count(F.lit(1)).alias("claim_count"),
+            F.sum(as_money(F.col("amount"))).alias("total"),
+            F.sum(large_amount(F.col("amount"))).alias("large"),
+        )
+    )
+    return totals.join(latest.select("patient_id"), "patient_id").select(
+        "patient_id", "currency", "claim_count", full_total(F.col("total"), F.col("large")).alias("valid_claim_amount")
     )
 
 
@@ -162,7 +180,9 @@ def approx_condition_prevalence_patients(
     """As ``gold_condition_prevalence_by_patients``, with a HyperLogLog++ estimate of
     the distinct patients: no exact distinct set of patients is built per group."""
     ages = _patients_with_age(latest, as_of).select("patient_id", "age_group")
-    known = condition.where(_present("patient_id")).select("patient_id", "condition_display").join(ages, "patient_id")
+    # Distinct pairs: a patient with very many rows is a few rows before the join.
+    pairs = condition.where(_present("patient_id")).select("patient_id", "condition_display").distinct()
+    known = pairs.join(ages, "patient_id")
     return known.groupBy("condition_display", "age_group").agg(
         F.approx_count_distinct("patient_id", rsd).cast("double").alias("patient_count_estimate")
     )
@@ -176,12 +196,12 @@ def gold_encounter_utilization(encounter: DataFrame) -> DataFrame:
 
 
 def _cost_rows(grouped: DataFrame) -> DataFrame:
-    total_cents = cents(F.col("total"))
+    total, large = F.col("total"), F.col("large")
     return grouped.select(
         "condition_display",
         "claim_count",
-        money_double(F.col("total")).alias("total_claim_amount"),
-        mean_of_cents(total_cents, F.col("claim_count")).alias("average_claim_amount"),
+        full_total(total, large).alias("total_claim_amount"),
+        full_mean(total, large, F.col("claim_count")).alias("average_claim_amount"),
     )
 
 
@@ -189,7 +209,11 @@ def _claims_per_patient(claim: DataFrame) -> DataFrame:
     return (
         claim.where(F.col("amount") >= 0)
         .groupBy("patient_id")
-        .agg(F.count(F.lit(1)).alias("claims"), F.sum(as_money(F.col("amount"))).alias("amount"))
+        .agg(
+            F.count(F.lit(1)).alias("claims"),
+            F.sum(large_amount(F.col("amount"))).alias("large"),
+            F.sum(as_money(F.col("amount"))).alias("amount"),
+        )
     )
 
 
@@ -201,9 +225,10 @@ def gold_claim_cost_summary(claim: DataFrame, linked: DataFrame) -> DataFrame:
         F.coalesce(F.col("condition_display"), F.lit(NO_LINKED_CONDITION)).alias("condition_display"),
         "claims",
         "amount",
+        "large",
     )
     grouped = attributed.groupBy("condition_display").agg(
-        F.sum("claims").alias("claim_count"), F.sum("amount").alias("total")
+        F.sum("claims").alias("claim_count"), F.sum("amount").alias("total"), F.sum("large").alias("large")
     )
     return _cost_rows(grouped)
 
@@ -227,9 +252,10 @@ def gold_claim_cost_all_conditions(claim: DataFrame, condition: DataFrame) -> Da
         F.coalesce(F.col("condition_display"), F.lit(NO_LINKED_CONDITION)).alias("condition_display"),
         (F.col("claims") * k).alias("claims"),
         (F.col("amount").cast("decimal(28,12)") * k.cast("decimal(10,0)")).alias("amount"),
+        (F.col("large") * k).alias("large"),
     )
     grouped = attributed.groupBy("condition_display").agg(
-        F.sum("claims").alias("claim_count"), F.sum("amount").alias("total")
+        F.sum("claims").alias("claim_count"), F.sum("amount").alias("total"), F.sum("large").alias("large")
     )
     return _cost_rows(grouped)
 

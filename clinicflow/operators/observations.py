@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.functions.money import as_money
+from clinicflow.functions.money import as_money, large_amount
 
 
 def observation_value_summary(observation: DataFrame) -> DataFrame:
     """Per ``(observation_system, observation_code, value_unit)``: rows, rows with a
     numeric value, minimum, maximum and mean of the numeric values. The mean is an
-    exact decimal mean rounded half-up to 4 places."""
+    exact decimal mean rounded half-up to 4 places, or a double where a value is too large."""
     value = F.col("value_number")
     grouped = observation.groupBy("observation_system", "observation_code", "value_unit").agg(
         F.count(F.lit(1)).alias("observation_count"),
@@ -24,8 +24,12 @@ def observation_value_summary(observation: DataFrame) -> DataFrame:
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
         F.sum(as_money(value)).alias("total"),
+        F.sum(large_amount(value)).alias("large"),
     )
-    mean = F.round(F.col("total") / F.col("valued_count").cast("decimal(20,0)"), 4).cast("double")
+    count, total = F.col("valued_count"), F.col("total")
+    exact = F.round(total / count.cast("decimal(20,0)"), 4).cast("double")
+    with_large = (F.coalesce(total.cast("double"), F.lit(0.0)) + F.col("large")) / count
+    mean = F.when(F.col("large").isNull(), exact).otherwise(with_large)
     return grouped.select(
         "observation_system",
         "observation_code",

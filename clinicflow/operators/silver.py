@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions.fhir import concept, first_present, reference_id
-from clinicflow.functions.json import number, text
+from clinicflow.functions.json import number, text, try_variant
 from clinicflow.functions.text import join_present_array
 from clinicflow.operators.bronze import ORDER
 from clinicflow.sql import RESOURCES_CTE
@@ -52,7 +52,7 @@ SOURCE_TYPES = {
 
 def parse_stored_bronze(bronze: DataFrame) -> DataFrame:
     """A stored Bronze table with its JSON parsed back into a Variant."""
-    return bronze.withColumn("resource", F.parse_json(F.col("raw_resource_json")))
+    return bronze.withColumn("resource", try_variant(F.col("raw_resource_json")))
 
 
 def _of_type(resources: DataFrame, *types: str) -> DataFrame:

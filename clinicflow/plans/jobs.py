@@ -1,6 +1,6 @@
 """Stage jobs: each reads stored tables, writes its own and reports row counts.
 
-Bronze is stored partitioned by ``resource_type`` so that each Silver table reads
+Bronze is stored partitioned by type so that each Silver table reads
 only the files of its own types, and each stage reads the previous stage's stored
 tables, never the landing data again. Bronze and Silver keep the internal
 ``source_order`` column that Gold needs to pick the copy loaded last.
@@ -32,16 +32,21 @@ RUN_SUMMARY = "run_summary"
 STORED_BRONZE_SCHEMA = (
     "batch_id string, source_file string, resource_id string, raw_resource_json string, raw_hash string, "
     "parse_status string, ingested_at timestamp, "
-    "source_order struct<source_file:string,position:int,entry_index:int>, resource_type string"
+    "source_order struct<source_file:string,position:int,entry_index:int>, resource_type string, type_folder string"
 )
+# Bronze has one folder for each type. A folder name cannot be empty, so an empty type shares one.
+TYPE_FOLDER = "type_folder"
 
 
 PARTITIONED = {"bronze_fhir_resources": STORED_BRONZE_SCHEMA}
 
 
-def stored_bronze(store: TableStore) -> DataFrame:
-    """Stored Bronze with its columns in table order (the partition column last on disk)."""
-    return store.read("bronze_fhir_resources", STORED_BRONZE_SCHEMA).select(*B.BRONZE_COLUMNS, B.ORDER)
+def stored_bronze(store: TableStore, types: list[str] | None = None) -> DataFrame:
+    """Stored Bronze with its columns in table order; with ``types``, only their folders are read."""
+    rows = store.read("bronze_fhir_resources", STORED_BRONZE_SCHEMA)
+    if types:
+        rows = rows.where(F.col(TYPE_FOLDER).isin(*types) & F.col("resource_type").isin(*types))
+    return rows.select(*B.BRONZE_COLUMNS, B.ORDER)
 
 
 def stored_silver(store: TableStore) -> dict[str, DataFrame]:
@@ -58,11 +63,10 @@ def bronze_ingest_job(
     outcome = B.landing_outcome(parsed_documents(landing), config, hash_mode).persist(StorageLevel.DISK_ONLY)
     try:
         parsed = outcome.where(F.col("parse_status") == F.lit("parsed"))
-        store.write(
-            "bronze_fhir_resources",
-            parsed.select(*B.BRONZE_COLUMNS, B.ORDER).sortWithinPartitions("resource_type"),
-            partition_by=["resource_type"],
-        )
+        folder = F.coalesce(F.nullif(F.col("resource_type"), F.lit("")), F.lit("none")).alias(TYPE_FOLDER)
+        # Regrouped by type, so that a type has few files; adaptive execution splits the large ones.
+        rows = parsed.select(*B.BRONZE_COLUMNS, B.ORDER, folder).hint("rebalance", TYPE_FOLDER)
+        store.write("bronze_fhir_resources", rows, partition_by=[TYPE_FOLDER])
         rejected = outcome.where(F.col("parse_status") == F.lit("rejected"))
         store.write("bronze_rejected_records", rejected.select(*B.REJECTED_COLUMNS))
     finally:
@@ -74,9 +78,8 @@ def bronze_ingest_job(
 
 def silver_parse_job(spark: SparkSession, store: TableStore) -> DataFrame:
     """Stored Bronze to the eight Silver tables; each reads only its type partitions."""
-    bronze = stored_bronze(store)
     for name in SILVER_TABLES:
-        typed = parse_stored_bronze(bronze.where(F.col("resource_type").isin(*SOURCE_TYPES[name])))
+        typed = parse_stored_bronze(stored_bronze(store, SOURCE_TYPES[name]))
         store.write(name, silver_table(typed, name))
     return store.counts(SILVER_TABLES)
 

@@ -131,12 +131,14 @@ class Layers:
         config: RunConfig,
         hash_mode: str = "python",
         materialize_at: str | None = None,
+        materialize: list[str] | None = None,
     ):
         self.spark = spark
         self.landing = landing
         self.config = config
         self.hash_mode = hash_mode
         self.materialize_at = materialize_at
+        self.materialize = materialize or SILVER_TABLES
         self.silver = LazyTables(SILVER_TABLES, self._silver_table)
         self._tables = LazyTables(TABLE_NAMES, self._table)
         self._quality: dict[str, DataFrame] | None = None
@@ -164,9 +166,9 @@ class Layers:
 
     @cached_property
     def parsed_resources(self) -> DataFrame:
-        """Resources of the flattened types, parsed once and written (partitioned by
-        type) under ``materialize_at``; every Silver table then reads its own part."""
-        types = sorted({t for ts in SOURCE_TYPES.values() for t in ts})
+        """Resources of the Silver tables in ``materialize``, parsed once and written
+        (partitioned by type) under ``materialize_at``; each table then reads its own part."""
+        types = sorted({t for name in self.materialize for t in SOURCE_TYPES[name]})
         typed = B.unbundle(parsed_documents(self.landing, types), hash_mode="none")
         rows = B.bronze_with_order(typed, self.config).where(F.col("resource_type").isin(*types))
         rows.select("resource", B.ORDER, "resource_type").write.partitionBy("resource_type").parquet(
@@ -176,7 +178,7 @@ class Layers:
         return self.spark.read.schema(schema).parquet(self.materialize_at)
 
     def _silver_table(self, name: str) -> DataFrame:
-        if self.materialize_at:
+        if self.materialize_at and name in self.materialize:
             return silver_table(self.parsed_resources, name)
         typed = B.unbundle(parsed_documents(self.landing, SOURCE_TYPES[name]), hash_mode="none")
         return silver_table(B.bronze_with_order(typed, self.config), name)
@@ -213,11 +215,12 @@ def build(
     config: RunConfig | None = None,
     hash_mode: str = "python",
     materialize_at: str | None = None,
+    materialize: list[str] | None = None,
 ) -> Layers:
     """Every layer over ``landing``, lazily. With ``materialize_at`` (a fresh folder
-    in shared storage), the flattened types are parsed once and stored there, for
-    queries that read several Silver tables."""
-    return Layers(spark, landing, config or RunConfig(), hash_mode, materialize_at)
+    in shared storage), the resources of the Silver tables in ``materialize`` (default
+    all) are parsed once and stored there, for queries that read several of them."""
+    return Layers(spark, landing, config or RunConfig(), hash_mode, materialize_at, materialize)
 
 
 TABLE_NAMES = (

@@ -3,14 +3,20 @@
 Each function takes ``(spark, folder)``, reads ``fhir_ndjson_lines``,
 ``fhir_json_files`` (and ``concept_vocabulary`` where needed) from that folder and
 returns the query's DataFrame with the default run parameters (``RunConfig()``:
-as-of date 2026-06-17). Queries that store tables write under a fresh folder inside
-the session's shared checkpoint directory (``spark.checkpoint.dir``).
+as-of date 2026-06-17).
+
+The queries named after a table of the lakehouse store that table and return what they
+stored. They take a ``TableStore``, whose earlier table of that name they replace; without
+one they write to a fresh folder inside the session's shared checkpoint directory
+(``spark.checkpoint.dir``), as all queries do that store something.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +28,7 @@ from clinicflow.operators import reports as R
 from clinicflow.operators.drift import unknown_field_report as _unknown_field_report
 from clinicflow.operators.encounters import encounter_length_of_stay as _encounter_length_of_stay
 from clinicflow.operators.observations import observation_value_summary as _observation_value_summary
-from clinicflow.operators.omop import MAPPERS, OMOP_SOURCES
+from clinicflow.operators.omop import MAPPERS
 from clinicflow.operators.omop import omop_key_collisions as _omop_key_collisions
 from clinicflow.operators.silver import public
 from clinicflow.operators.vocabulary import condition_concept_mapping as _condition_concept_mapping
@@ -30,6 +36,8 @@ from clinicflow.operators.vocabulary import unmapped_source_codes as _unmapped_s
 from clinicflow.plans import jobs
 from clinicflow.plans.layers import Layers, build
 from clinicflow.plans.strict import strict_fhir_load as _strict_fhir_load
+from clinicflow.sinks.catalog import create_omop_tables as _create_omop_tables
+from clinicflow.sinks.catalog import described_tables
 from clinicflow.sinks.catalog import publish_tables as _publish_tables
 from clinicflow.sinks.export import export_json_tables
 from clinicflow.sinks.store import TableStore
@@ -62,24 +70,54 @@ def layers(spark: SparkSession, folder: str) -> Layers:
     return build(spark, read_landing_tables(spark, folder), CONFIG)
 
 
-def shared_layers(spark: SparkSession, folder: str) -> Layers:
-    """Layers whose Silver tables come from one stored parse, for queries that read
-    several Silver tables."""
+@contextmanager
+def shared_layers(spark: SparkSession, folder: str, silver: list[str] | None = None) -> Iterator[Layers]:
+    """Layers whose Silver tables (``silver``, default all) come from one stored parse, for
+    queries that read several of them. The parse is deleted at the end, so results must be
+    stored before."""
     root = f"{shared_dir(spark)}/clinicflow/parsed-{uuid.uuid4().hex}"
-    return build(spark, read_landing_tables(spark, folder), CONFIG, materialize_at=root)
+    try:
+        yield build(spark, read_landing_tables(spark, folder), CONFIG, materialize_at=root, materialize=silver)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(root)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored_table(spark: SparkSession, name: str, df: DataFrame, store: TableStore | None = None) -> DataFrame:
+    """``df`` stored as table ``name``, in place of an earlier one, and read back."""
+    store = store or fresh_store(spark, "tables")
+    store.write(name, df)
+    return store.read(name, df.schema)
 
 
 def _silver(spark: SparkSession, folder: str):
     return layers(spark, folder).silver
 
 
-# Tables that read three or more Silver tables.
-_WIDE = {"gold_patient_summary", "quality_check_results", "quality_failed_records", "quality_run_summary"}
+# The Silver tables of queries that read three or more.
+_CHECKED = ["silver_patient", "silver_encounter", "silver_condition", "silver_observation", "silver_medication", "silver_claim", "silver_procedure"]
+_WIDE = {
+    "gold_patient_summary": ["silver_patient", "silver_condition", "silver_encounter", "silver_medication", "silver_claim"],
+    "quality_check_results": _CHECKED,
+    "quality_failed_records": _CHECKED,
+    "quality_run_summary": _CHECKED,
+}
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    lay = shared_layers(spark, folder) if name in _WIDE else layers(spark, folder)
-    return lay.tables()[name]
+def _table(spark: SparkSession, folder: str, name: str, store: TableStore | None) -> DataFrame:
+    if name not in _WIDE:
+        return stored_table(spark, name, layers(spark, folder).tables()[name], store)
+    with shared_layers(spark, folder, _WIDE[name]) as lay:
+        return stored_table(spark, name, lay.tables()[name], store)
+
+
+def _table_query(name: str):
+    def query(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+        return _table(spark, folder, name, store)
+
+    query.__name__ = name
+    query.__doc__ = f"Stores the {name} table of the landing data in ``folder`` and returns it."
+    return query
 
 
 # Sources -------------------------------------------------------------------------
@@ -109,16 +147,9 @@ def unbundled_resources(spark: SparkSession, folder: str) -> DataFrame:
     return B.unbundled_resources(B.unbundle(docs, hash_mode="none"))
 
 
-def bronze_fhir_resources(spark: SparkSession, folder: str) -> DataFrame:
-    return layers(spark, folder).bronze_public()
-
-
-def bronze_rejected_records(spark: SparkSession, folder: str) -> DataFrame:
-    return layers(spark, folder).rejected
-
-
-def bronze_ingestion_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return B.bronze_ingestion_audit(layers(spark, folder).bronze_public(), CONFIG)
+bronze_fhir_resources = _table_query("bronze_fhir_resources")
+bronze_rejected_records = _table_query("bronze_rejected_records")
+bronze_ingestion_audit = _table_query("bronze_ingestion_audit")
 
 
 def ingestion_audit_by_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,6 +170,12 @@ def unknown_field_report(spark: SparkSession, folder: str) -> DataFrame:
     return _unknown_field_report(spark, layers(spark, folder).bronze_public())
 
 
+def named_file_load(spark: SparkSession, folder: str, source_files: list[str] | None = None) -> DataFrame:
+    """Resources and invalid documents of the named files, whatever their suffix; by default of
+    all files that the other loads skip."""
+    return B.load_outcome(D.named_documents(read_landing_tables(spark, folder), source_files))
+
+
 def strict_fhir_load(spark: SparkSession, folder: str) -> DataFrame:
     return _strict_fhir_load(D.parsed_documents(read_landing_tables(spark, folder)))
 
@@ -146,23 +183,14 @@ def strict_fhir_load(spark: SparkSession, folder: str) -> DataFrame:
 # Silver --------------------------------------------------------------------------
 
 
-def _silver_query(name: str):
-    def query(spark: SparkSession, folder: str) -> DataFrame:
-        return public(_silver(spark, folder)[name])
-
-    query.__name__ = name
-    query.__doc__ = f"The {name} table of the landing data in ``folder``."
-    return query
-
-
-silver_patient = _silver_query("silver_patient")
-silver_encounter = _silver_query("silver_encounter")
-silver_condition = _silver_query("silver_condition")
-silver_observation = _silver_query("silver_observation")
-silver_medication = _silver_query("silver_medication")
-silver_claim = _silver_query("silver_claim")
-silver_procedure = _silver_query("silver_procedure")
-silver_provider = _silver_query("silver_provider")
+silver_patient = _table_query("silver_patient")
+silver_encounter = _table_query("silver_encounter")
+silver_condition = _table_query("silver_condition")
+silver_observation = _table_query("silver_observation")
+silver_medication = _table_query("silver_medication")
+silver_claim = _table_query("silver_claim")
+silver_procedure = _table_query("silver_procedure")
+silver_provider = _table_query("silver_provider")
 
 
 # Quality -------------------------------------------------------------------------
@@ -190,44 +218,43 @@ duplicate_resource_check = _check("duplicate_resource_check")
 
 def referential_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Clinical rows citing an unknown encounter (five Silver tables, one stored parse)."""
-    return Q.run_check("referential_integrity_check", None, shared_layers(spark, folder).silver, CONFIG.as_of)
-
-
-def quality_check_results(spark: SparkSession, folder: str) -> DataFrame:
-    return _table(spark, folder, "quality_check_results")
+    name = "referential_integrity_check"
+    with shared_layers(spark, folder, ["silver_encounter", *(table for table, _ in Q.ENCOUNTER_REFERENCING)]) as lay:
+        return stored_table(spark, name, Q.run_check(name, None, lay.silver, CONFIG.as_of))
 
 
-def quality_failed_records(spark: SparkSession, folder: str) -> DataFrame:
-    return _table(spark, folder, "quality_failed_records")
+quality_check_results = _table_query("quality_check_results")
+quality_failed_records = _table_query("quality_failed_records")
 
 
-def quality_run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _table(spark, folder, "quality_run_summary")
+quality_run_summary = _table_query("quality_run_summary")
 
 
 # OMOP ----------------------------------------------------------------------------
 
 
-def _omop_query(name: str):
-    def query(spark: SparkSession, folder: str) -> DataFrame:
-        return MAPPERS[name](public(_silver(spark, folder)[OMOP_SOURCES[name][0]]))
-
-    query.__name__ = name
-    query.__doc__ = f"The {name} table of the landing data in ``folder``."
-    return query
+omop_person = _table_query("omop_person")
+omop_visit_occurrence = _table_query("omop_visit_occurrence")
+omop_condition_occurrence = _table_query("omop_condition_occurrence")
+omop_measurement = _table_query("omop_measurement")
+omop_drug_exposure = _table_query("omop_drug_exposure")
+omop_procedure_occurrence = _table_query("omop_procedure_occurrence")
+omop_payer_plan_period = _table_query("omop_payer_plan_period")
 
 
-omop_person = _omop_query("omop_person")
-omop_visit_occurrence = _omop_query("omop_visit_occurrence")
-omop_condition_occurrence = _omop_query("omop_condition_occurrence")
-omop_measurement = _omop_query("omop_measurement")
-omop_drug_exposure = _omop_query("omop_drug_exposure")
-omop_procedure_occurrence = _omop_query("omop_procedure_occurrence")
-omop_payer_plan_period = _omop_query("omop_payer_plan_period")
+def omop_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    with shared_layers(spark, folder) as lay:
+        return stored_table(spark, "omop_key_collisions", _omop_key_collisions(lay.public_silver))
 
 
-def omop_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    return _omop_key_collisions(shared_layers(spark, folder).public_silver)
+def create_omop_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores ``omop_person`` in a new catalog namespace, creates the other OMOP tables empty
+    beside it, and describes all seven."""
+    namespace = "clinicflow_" + uuid.uuid4().hex[:12]
+    location = fresh_store(spark, "omop").root
+    person = MAPPERS["omop_person"](public(_silver(spark, folder)["silver_patient"]))
+    _publish_tables(spark, {"omop_person": person}, namespace, location=location)
+    return described_tables(spark, namespace, _create_omop_tables(spark, namespace, location=location))
 
 
 # Gold ----------------------------------------------------------------------------
@@ -241,12 +268,16 @@ def patient_linked_condition(spark: SparkSession, folder: str) -> DataFrame:
     return G.patient_linked_condition(_silver(spark, folder)["silver_condition"])
 
 
-def gold_patient_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _table(spark, folder, "gold_patient_summary")
+gold_patient_summary = _table_query("gold_patient_summary")
+
+
+def gold_patient_summary_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Each patient's claims in total per currency, never added across currencies."""
+    s = _silver(spark, folder)
+    return G.gold_patient_summary_by_currency(s["silver_claim"], G.latest_patient_record(s["silver_patient"]))
 
 
-def gold_condition_prevalence(spark: SparkSession, folder: str) -> DataFrame:
-    return _table(spark, folder, "gold_condition_prevalence")
+gold_condition_prevalence = _table_query("gold_condition_prevalence")
 
 
 def gold_condition_prevalence_by_patients(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,12 +292,8 @@ def approx_condition_prevalence_patients(spark: SparkSession, folder: str) -> Da
     return G.approx_condition_prevalence_patients(s["silver_condition"], latest, CONFIG.as_of)
 
 
-def gold_encounter_utilization(spark: SparkSession, folder: str) -> DataFrame:
-    return _table(spark, folder, "gold_encounter_utilization")
-
-
-def gold_claim_cost_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _table(spark, folder, "gold_claim_cost_summary")
+gold_encounter_utilization = _table_query("gold_encounter_utilization")
+gold_claim_cost_summary = _table_query("gold_claim_cost_summary")
 
 
 def gold_claim_cost_all_conditions(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,8 +301,7 @@ def gold_claim_cost_all_conditions(spark: SparkSession, folder: str) -> DataFram
     return G.gold_claim_cost_all_conditions(s["silver_claim"], s["silver_condition"])
 
 
-def gold_medication_usage(spark: SparkSession, folder: str) -> DataFrame:
-    return _table(spark, folder, "gold_medication_usage")
+gold_medication_usage = _table_query("gold_medication_usage")
 
 
 def gold_medication_usage_all_conditions(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,8 +309,7 @@ def gold_medication_usage_all_conditions(spark: SparkSession, folder: str) -> Da
     return G.gold_medication_usage_all_conditions(s["silver_medication"], s["silver_condition"])
 
 
-def gold_population_health_cohort(spark: SparkSession, folder: str) -> DataFrame:
-    return _table(spark, folder, "gold_population_health_cohort")
+gold_population_health_cohort = _table_query("gold_population_health_cohort")
 
 
 def cohort_matching_reasons(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,8 +335,10 @@ def condition_concept_mapping(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmapped_source_codes(spark: SparkSession, folder: str) -> DataFrame:
-    silver = shared_layers(spark, folder).public_silver
-    return _unmapped_source_codes(silver, read_vocabulary(spark, folder), CONFIG.as_of)
+    tables = ["silver_condition", "silver_observation", "silver_medication", "silver_procedure"]
+    with shared_layers(spark, folder, tables) as lay:
+        codes = _unmapped_source_codes(lay.public_silver, read_vocabulary(spark, folder), CONFIG.as_of)
+        return stored_table(spark, "unmapped_source_codes", codes)
 
 
 # Reports -------------------------------------------------------------------------

@@ -44,6 +44,22 @@ def publish_tables(
     return out
 
 
+def described_tables(spark: SparkSession, namespace: str, names: list[str]) -> DataFrame:
+    """``table_name, column_names, column_types, row_count`` of catalog tables, read by name."""
+    out = None
+    for name in names:
+        table = spark.table(f"{_ident(namespace)}.{_ident(name)}")
+        columns, types = zip(*table.dtypes)
+        row = table.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"),
+            F.array(*map(F.lit, columns)).alias("column_names"),
+            F.array(*map(F.lit, types)).alias("column_types"),
+            "row_count",
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def create_omop_tables(spark: SparkSession, namespace: str, format: str = "parquet", location: str | None = None) -> list[str]:
     """Create the seven typed OMOP tables when absent, so consumers can query them
     before the first load. Existing tables are left as they are."""

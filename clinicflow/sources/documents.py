@@ -10,7 +10,7 @@ parsed Variant value so that no later step parses the text again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions.json import is_blank, parse_once, parse_strict, strip_ws
@@ -36,8 +36,10 @@ def may_hold(text, types: list[str] | None):
     return test
 
 
-def parsed_ndjson_documents(lines: DataFrame, types: list[str] | None = None) -> DataFrame:
-    selected = lines.where(has_suffix(F.col("source_file"), ".ndjson")).where(~is_blank(F.col("line_text")))
+def parsed_ndjson_documents(lines: DataFrame, types: list[str] | None = None, files: Column | None = None) -> DataFrame:
+    """One document per non-blank line. ``files`` picks the files; by default those named ``.ndjson``."""
+    chosen = has_suffix(F.col("source_file"), ".ndjson") if files is None else files
+    selected = lines.where(chosen).where(~is_blank(F.col("line_text")))
     selected = selected.where(may_hold(F.col("line_text"), types))
     parsed = parse_once(selected, strip_ws(F.col("line_text")))
     return parsed.select(
@@ -50,11 +52,13 @@ def parsed_ndjson_documents(lines: DataFrame, types: list[str] | None = None) ->
     )
 
 
-def parsed_json_documents(files: DataFrame, types: list[str] | None = None) -> DataFrame:
+def parsed_json_documents(files: DataFrame, types: list[str] | None = None, chosen: Column | None = None) -> DataFrame:
     """Whole-file documents, or line documents for a ``.json`` file that holds
     newline-delimited JSON. The whole text is parsed once; lines are split only for
-    files whose whole text is not one JSON value."""
-    selected = files.where(has_suffix(F.col("source_file"), ".json")).where(~is_blank(F.col("file_text")))
+    files whose whole text is not one JSON value. ``chosen`` picks the files; by default those
+    named ``.json``."""
+    chosen = has_suffix(F.col("source_file"), ".json") if chosen is None else chosen
+    selected = files.where(chosen).where(~is_blank(F.col("file_text")))
     selected = selected.where(may_hold(F.col("file_text"), types))
     selected = parse_once(selected.select("source_file", "file_text", "landed_at"), strip_ws(F.col("file_text")), "whole")
     lines = F.split(F.col("file_text"), _LINE_BREAK)
@@ -94,6 +98,17 @@ def parsed_documents(landing: Landing, types: list[str] | None = None) -> DataFr
     return parsed_ndjson_documents(landing.lines, types).unionByName(parsed_json_documents(landing.files, types))
 
 
+def named_documents(landing: Landing, source_files: list[str] | None = None) -> DataFrame:
+    """The documents of the given files, whatever their suffix; by default of all files that
+    the other loads skip for theirs."""
+    path = F.col("source_file")
+    skipped = ~has_suffix(path, ".json") & ~has_suffix(path, ".ndjson")
+    chosen = skipped if source_files is None else path.isin(*source_files)
+    return parsed_ndjson_documents(landing.lines, files=chosen).unionByName(
+        parsed_json_documents(landing.files, chosen=chosen)
+    )
+
+
 def ndjson_documents(lines: DataFrame) -> DataFrame:
     """One row per non-blank line of a ``.ndjson`` file, repeats kept:
     ``source_file, line_number, doc_text, is_valid``."""

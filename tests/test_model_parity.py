@@ -84,7 +84,9 @@ def test_bronze_rejected_records(spark, expected):
     want = [(f, t) for f, t, _line, _p in expected_rejects(expected)]
     assert_same_bag(got, want)
     for r in rows:
-        assert r.parse_status == "rejected" and r.resource_type is None and r.resource_id is None
+        untyped = r.error_message == "Missing resourceType"
+        assert r.parse_status == "rejected" and r.resource_type is None
+        assert r.resource_id == (json.loads(r.raw_resource_json.strip()).get("id") if untyped else None)
         if r.error_message.startswith("line "):
             assert r.error_message.split(":")[0].split(" ")[1].isdigit()
 

@@ -1,17 +1,18 @@
 """OMOP-style mapping: one row out per Silver row in.
 
 Keys are hashed from source ids, not looked up, so the mapping needs no join and an
-orphan keeps its foreign keys. Each table is one projection; nothing shuffles.
+orphan keeps its foreign keys. Each table is one projection; nothing shuffles. The tables of
+coded events also take columns to ``keep`` as they are, such as concept ids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.functions.dates import birth_year
+from clinicflow.functions.dates import birth_year, calendar_date
 from clinicflow.functions.keys import stable_key
 from clinicflow.functions.text import join_present
 
@@ -69,7 +70,7 @@ def omop_visit_occurrence(encounter: DataFrame, key: KeyFn = stable_key) -> Data
     )
 
 
-def omop_condition_occurrence(condition: DataFrame, key: KeyFn = stable_key) -> DataFrame:
+def omop_condition_occurrence(condition: DataFrame, key: KeyFn = stable_key, keep: Sequence[str] = ()) -> DataFrame:
     return condition.select(
         _key("condition_id", key).alias("condition_occurrence_id"),
         _key("patient_id", key).alias("person_id"),
@@ -79,10 +80,11 @@ def omop_condition_occurrence(condition: DataFrame, key: KeyFn = stable_key) ->
         F.coalesce(F.nullif(F.col("onset_datetime"), F.lit("")), F.col("recorded_date")).alias(
             "condition_start_datetime"
         ),
+        *keep,
     )
 
 
-def omop_measurement(observation: DataFrame, key: KeyFn = stable_key) -> DataFrame:
+def omop_measurement(observation: DataFrame, key: KeyFn = stable_key, keep: Sequence[str] = ()) -> DataFrame:
     return observation.select(
         _key("observation_id", key).alias("measurement_id"),
         _key("patient_id", key).alias("person_id"),
@@ -92,10 +94,11 @@ def omop_measurement(observation: DataFrame, key: KeyFn = stable_key) -> DataFra
         F.col("effective_datetime").alias("measurement_datetime"),
         F.col("value_number").alias("value_as_number"),
         F.col("value_unit").alias("unit_source_value"),
+        *keep,
     )
 
 
-def omop_drug_exposure(medication: DataFrame, key: KeyFn = stable_key) -> DataFrame:
+def omop_drug_exposure(medication: DataFrame, key: KeyFn = stable_key, keep: Sequence[str] = ()) -> DataFrame:
     return medication.select(
         _key("medication_request_id", key).alias("drug_exposure_id"),
         _key("patient_id", key).alias("person_id"),
@@ -103,10 +106,11 @@ def omop_drug_exposure(medication: DataFrame, key: KeyFn = stable_key) -> DataFr
         F.col("medication_code").alias("drug_source_code"),
         F.col("medication_display").alias("drug_source_value"),
         F.col("authored_on").alias("drug_exposure_start_datetime"),
+        *keep,
     )
 
 
-def omop_procedure_occurrence(procedure: DataFrame, key: KeyFn = stable_key) -> DataFrame:
+def omop_procedure_occurrence(procedure: DataFrame, key: KeyFn = stable_key, keep: Sequence[str] = ()) -> DataFrame:
     return procedure.select(
         _key("procedure_id", key).alias("procedure_occurrence_id"),
         _key("patient_id", key).alias("person_id"),
@@ -114,6 +118,7 @@ def omop_procedure_occurrence(procedure: DataFrame, key: KeyFn = stable_key) ->
         F.col("procedure_code").alias("procedure_source_code"),
         F.col("procedure_display").alias("procedure_source_value"),
         F.col("performed_datetime").alias("procedure_datetime"),
+        *keep,
     )
 
 
@@ -144,6 +149,42 @@ def omop_tables(silver, key: KeyFn = stable_key) -> dict[str, DataFrame]:
     return {name: MAPPERS[name](silver[OMOP_SOURCES[name][0]], key) for name in OMOP_TABLES}
 
 
+# Date texts of clinical records: (Silver table, its date columns).
+DATED = [
+    ("silver_encounter", ["start_datetime", "end_datetime"]),
+    ("silver_condition", ["onset_datetime", "recorded_date"]),
+    ("silver_observation", ["effective_datetime"]),
+    ("silver_medication", ["authored_on"]),
+    ("silver_procedure", ["performed_datetime"]),
+]
+
+
+def omop_observation_period(silver, key: KeyFn = stable_key) -> DataFrame:
+    """Per known patient with a dated record, the first and last day on record, as written.
+    Records are reduced to one row per patient before they meet the patients."""
+    days = None
+    for table, columns in DATED:
+        dates = [calendar_date(F.col(c)) for c in columns]
+        rows = silver[table].select(
+            "patient_id",
+            (F.least(*dates) if len(dates) > 1 else dates[0]).alias("first_day"),
+            (F.greatest(*dates) if len(dates) > 1 else dates[0]).alias("last_day"),
+        )
+        days = rows if days is None else days.unionByName(rows)
+    spans = (
+        days.where(F.col("first_day").isNotNull())
+        .groupBy("patient_id")
+        .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+    )
+    known = silver["silver_patient"].where(F.nullif("patient_id", F.lit("")).isNotNull()).select("patient_id")
+    return spans.join(known, "patient_id", "left_semi").select(
+        F.col("patient_id").alias("fhir_patient_id"),
+        _key("patient_id", key).alias("person_id"),
+        F.col("first_day").alias("observation_period_start_date"),
+        F.col("last_day").alias("observation_period_end_date"),
+    )
+
+
 def omop_key_collisions(silver, key: KeyFn = stable_key) -> DataFrame:
     """Surrogate keys reached by two or more distinct non-empty source ids, per OMOP
     table, with those ids sorted. Ids are made distinct first; only colliding keys

@@ -85,11 +85,14 @@ def patient_id_not_null(patient: DataFrame) -> DataFrame:
     return required(patient, "patient_id")
 
 
-def patient_birth_date_valid(patient: DataFrame, as_of: dt.date) -> DataFrame:
+def bad_birth_date(as_of: dt.date) -> Column:
     """A present birth date that is not a real ``yyyy-mm-dd`` day, or is after as_of."""
     day = calendar_date(F.col("birth_date"))
-    bad = ~missing("birth_date") & (day.isNull() | (day > date_lit(as_of)))
-    return violating(patient, bad)
+    return ~missing("birth_date") & (day.isNull() | (day > date_lit(as_of)))
+
+
+def patient_birth_date_valid(patient: DataFrame, as_of: dt.date) -> DataFrame:
+    return violating(patient, bad_birth_date(as_of))
 
 
 def encounter_has_patient(encounter: DataFrame, patient: DataFrame) -> DataFrame:

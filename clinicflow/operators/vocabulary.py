@@ -24,6 +24,9 @@ CODED_TABLES = [
 ]
 
 
+CONCEPT_IDS = ["source_concept_id", "standard_concept_id"]
+
+
 def valid_vocabulary(vocabulary: DataFrame, as_of: dt.date) -> DataFrame:
     day = date_lit(as_of)
     return vocabulary.where(
@@ -61,6 +64,14 @@ def condition_concept_mapping(condition: DataFrame, vocabulary: DataFrame, as_of
     )
 
 
+def with_concepts(rows: DataFrame, system: str, code: str, concepts: DataFrame) -> DataFrame:
+    """``rows`` with their ``source_concept_id`` and ``standard_concept_id`` from ``source_concepts``,
+    0 where there is none."""
+    matches = (rows[system] == concepts["code_system"]) & (rows[code] == concepts["concept_code"])
+    ids = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in CONCEPT_IDS]
+    return rows.join(concepts, matches, "left").select(*[rows[c] for c in rows.columns], *ids)
+
+
 def unmapped_source_codes(silver: dict[str, DataFrame], vocabulary: DataFrame, as_of: dt.date) -> DataFrame:
     """Rows with a non-empty code and no valid vocabulary row mapping it to a standard
     concept, counted per table, system and code. Rows are counted per code first, so

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from clinicflow.config import RunConfig
 from clinicflow.functions.dates import timestamp_lit
+from clinicflow.functions.keys import stable_key
 from clinicflow.operators import bronze as B
 from clinicflow.operators import quality as Q
 from clinicflow.operators.omop import OMOP_SOURCES, OMOP_TABLES, MAPPERS
 from clinicflow.operators.silver import SILVER_TABLES, SOURCE_TYPES, parse_stored_bronze, public, silver_table
 from clinicflow.operators import gold as G
+from clinicflow.operators.vocabulary import CODED_TABLES, CONCEPT_IDS, source_concepts, with_concepts
 from clinicflow.plans.layers import BRONZE_TABLES, GOLD_TABLES, TABLE_NAMES, gold_table
 from clinicflow.sinks.export import export_json_tables
 from clinicflow.sinks.store import TableStore
@@ -104,15 +106,40 @@ def omop_build_job(spark: SparkSession, store: TableStore) -> DataFrame:
     return store.counts(OMOP_TABLES)
 
 
+def omop_standard_concepts_job(store: TableStore, vocabulary: DataFrame, config: RunConfig) -> DataFrame:
+    """The OMOP tables of coded events with source and standard concept ids (0 if none), from
+    stored Silver; returns all their rows by source id. The valid concepts are stored first, so
+    that Spark knows their size and can split the join of a very frequent code."""
+    silver = stored_silver(store)
+    store.write("_source_concepts", source_concepts(vocabulary, config.as_of))
+    omop_names = {source: name for name, (source, _, _) in OMOP_SOURCES.items()}
+    coded = None
+    for table, system, code in CODED_TABLES:
+        name = omop_names[table]
+        rows = with_concepts(public(silver[table]), system, code, store.read("_source_concepts"))
+        store.write(name, MAPPERS[name](rows, keep=CONCEPT_IDS))
+        part = rows.select(
+            F.lit(name).alias("omop_table"),
+            F.col(OMOP_SOURCES[name][2]).alias("source_id"),
+            stable_key(F.col("patient_id")).alias("person_id"),
+            F.col(code).alias("source_code"),
+            *CONCEPT_IDS,
+        )
+        coded = part if coded is None else coded.unionByName(part)
+    return coded
+
+
 LATEST = "_latest_patient_record"
 LINKED = "_patient_linked_condition"
 
 
-def gold_publish_job(spark: SparkSession, store: TableStore, config: RunConfig) -> DataFrame:
-    """The six Gold tables from stored Silver. The latest patient records and each
+def gold_publish_job(
+    spark: SparkSession, store: TableStore, config: RunConfig, silver: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """The six Gold tables from ``silver``, by default the Silver tables of ``store``. The latest patient records and each
     patient's last loaded condition are stored first and shared by the tables that
     need them, so neither aggregate runs more than once."""
-    silver = stored_silver(store)
+    silver = silver or stored_silver(store)
     store.write(LATEST, G.latest_patient_record(silver["silver_patient"]))
     store.write(LINKED, G.patient_linked_condition(silver["silver_condition"]))
     latest, linked = store.read(LATEST), store.read(LINKED)

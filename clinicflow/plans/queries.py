@@ -13,29 +13,38 @@ one they write to a fresh folder inside the session's shared checkpoint director
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinicflow.config import RunConfig
+from clinicflow.functions.dates import timestamp_lit
 from clinicflow.operators import bronze as B
 from clinicflow.operators import gold as G
 from clinicflow.operators import quality as Q
 from clinicflow.operators import reports as R
 from clinicflow.operators.drift import unknown_field_report as _unknown_field_report
 from clinicflow.operators.encounters import encounter_length_of_stay as _encounter_length_of_stay
+from clinicflow.operators.encounters import inpatient_readmissions as _inpatient_readmissions
+from clinicflow.operators.history import resource_version_history as _resource_version_history
+from clinicflow.operators.messages import admission_message_load as _admission_message_load
 from clinicflow.operators.observations import observation_value_summary as _observation_value_summary
-from clinicflow.operators.omop import MAPPERS
+from clinicflow.operators.omop import DATED, MAPPERS
 from clinicflow.operators.omop import omop_key_collisions as _omop_key_collisions
+from clinicflow.operators.omop import omop_observation_period as _omop_observation_period
 from clinicflow.operators.silver import public
 from clinicflow.operators.vocabulary import condition_concept_mapping as _condition_concept_mapping
 from clinicflow.operators.vocabulary import unmapped_source_codes as _unmapped_source_codes
 from clinicflow.plans import jobs
+from clinicflow.plans.incremental import load_new_files, table_counts
 from clinicflow.plans.layers import Layers, build
 from clinicflow.plans.strict import strict_fhir_load as _strict_fhir_load
+from clinicflow.plans.validated import validated_silver_job as _validated_silver_job
 from clinicflow.sinks.catalog import create_omop_tables as _create_omop_tables
 from clinicflow.sinks.catalog import described_tables
 from clinicflow.sinks.catalog import publish_tables as _publish_tables
@@ -43,7 +52,7 @@ from clinicflow.sinks.export import export_json_tables
 from clinicflow.sinks.store import TableStore
 from clinicflow.sources import documents as D
 from clinicflow.sources import listing as L
-from clinicflow.sources.landing import read_landing_tables, read_vocabulary
+from clinicflow.sources.landing import Landing, read_landing_tables, read_vocabulary
 
 CONFIG = RunConfig()
 OBSERVATION = "Observation"
@@ -162,12 +171,27 @@ def approx_ingestion_audit_by_type(spark: SparkSession, folder: str) -> DataFram
     return B.approx_ingestion_audit_by_type(lay.bronze_public(), lay.rejected)
 
 
-def resources_of_type(spark: SparkSession, folder: str) -> DataFrame:
-    return B.resources_of_type(layers(spark, folder).bronze_public(), OBSERVATION)
+def resources_of_type(spark: SparkSession, folder: str, resource_type: str = OBSERVATION) -> DataFrame:
+    """Bronze rows of one type; only documents that may hold it are hashed."""
+    documents = D.parsed_documents(read_landing_tables(spark, folder), [resource_type])
+    return B.resources_of_type(B.bronze_fhir_resources(B.unbundle(documents), CONFIG), resource_type)
 
 
 def unknown_field_report(spark: SparkSession, folder: str) -> DataFrame:
-    return _unknown_field_report(spark, layers(spark, folder).bronze_public())
+    unhashed = build(spark, read_landing_tables(spark, folder), CONFIG, hash_mode="none")
+    return _unknown_field_report(spark, unhashed.bronze_public())
+
+
+def resource_version_history(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Stores every version of each resource with the period in which it was current."""
+    history = _resource_version_history(layers(spark, folder).resources)
+    return stored_table(spark, "resource_version_history", history, store)
+
+
+def admission_message_load(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Stores the resources of admission messages, linked to their patient and encounter."""
+    documents = D.parsed_documents(read_landing_tables(spark, folder), ["message"])
+    return stored_table(spark, "admission_message_resources", _admission_message_load(documents), store)
 
 
 def named_file_load(spark: SparkSession, folder: str, source_files: list[str] | None = None) -> DataFrame:
@@ -247,6 +271,12 @@ def omop_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
         return stored_table(spark, "omop_key_collisions", _omop_key_collisions(lay.public_silver))
 
 
+def omop_observation_period(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Stores the first and last day on record of each known patient."""
+    with shared_layers(spark, folder, ["silver_patient", *(table for table, _ in DATED)]) as lay:
+        return stored_table(spark, "omop_observation_period", _omop_observation_period(lay.silver), store)
+
+
 def create_omop_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Stores ``omop_person`` in a new catalog namespace, creates the other OMOP tables empty
     beside it, and describes all seven."""
@@ -326,6 +356,10 @@ def encounter_length_of_stay(spark: SparkSession, folder: str) -> DataFrame:
     return _encounter_length_of_stay(public(_silver(spark, folder)["silver_encounter"]))
 
 
+def inpatient_readmissions(spark: SparkSession, folder: str) -> DataFrame:
+    return _inpatient_readmissions(_silver(spark, folder)["silver_encounter"])
+
+
 # Vocabulary ----------------------------------------------------------------------
 
 
@@ -398,6 +432,33 @@ def omop_build_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.omop_build_job(spark, store)
 
 
+def omop_standard_concepts_job(spark: SparkSession, folder: str) -> DataFrame:
+    store = _staged(spark, folder, "concepts")
+    jobs.silver_parse_job(spark, store)
+    return jobs.omop_standard_concepts_job(store, read_vocabulary(spark, folder), CONFIG)
+
+
+def validated_silver_job(spark: SparkSession, folder: str) -> DataFrame:
+    store = _staged(spark, folder, "validated")
+    jobs.silver_parse_job(spark, store)
+    return _validated_silver_job(store, CONFIG)
+
+
+def incremental_lakehouse_load(
+    spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2026, 5, 1)
+) -> DataFrame:
+    """Loads what landed before ``cutoff`` (UTC), then the rest, and returns the rows of each
+    table after both loads."""
+    store = fresh_store(spark, "incremental")
+    landing = read_landing_tables(spark, folder)
+    early = F.col("landed_at") < timestamp_lit(cutoff)
+    load_new_files(spark, Landing(lines=landing.lines.where(early), files=landing.files.where(early)), store, CONFIG)
+    before = stored_table(spark, "rows_before", table_counts(store), store)
+    load_new_files(spark, landing, store, CONFIG.with_batch(CONFIG.batch_id + "-2"))
+    after = table_counts(store).withColumnRenamed("row_count", "rows_after")
+    return before.withColumnRenamed("row_count", "rows_before").join(after, "table_name")
+
+
 def gold_publish_job(spark: SparkSession, folder: str) -> DataFrame:
     store = _staged(spark, folder, "gold")
     jobs.silver_parse_job(spark, store)

@@ -45,20 +45,18 @@ def source_resource_census(landing: Landing) -> DataFrame:
         .where(~is_blank(F.col("line_text")))
         .select(F.lit(1).cast("bigint").alias("resources"))
     )
-    doc = parse_strict(strip_ws(F.col("file_text")))
-    parsed = (
+    doc = F.col("doc")
+    entries = F.try_variant_get(doc, "$.entry", "array<variant>")
+    is_bundle = (json_string(doc, "$.resourceType") == F.lit("Bundle")) & entries.isNotNull()
+    expected = F.when(doc.isNull(), F.lit(0)).when(is_bundle, F.size(entries)).otherwise(F.lit(1))
+    # Counted before repeated paths go, so that no file text is shuffled.
+    json_counts = (
         landing.files.where(has_suffix(F.col("source_file"), ".json"))
-        .dropDuplicates(["source_file"])
-        .select(doc.alias("doc"))
-    )
-    entries = F.try_variant_get(F.col("doc"), "$.entry", "array<variant>")
-    is_bundle = (json_string(F.col("doc"), "$.resourceType") == F.lit("Bundle")) & entries.isNotNull()
-    json_counts = parsed.select(
-        F.when(F.col("doc").isNull(), F.lit(0))
-        .when(is_bundle, F.size(entries))
-        .otherwise(F.lit(1))
-        .cast("bigint")
-        .alias("resources")
+        .select("source_file", parse_strict(strip_ws(F.col("file_text"))).alias("doc"))
+        .select("source_file", expected.cast("bigint").alias("resources"))
+        .groupBy("source_file")
+        .agg(F.max("resources").alias("resources"))
+        .select("resources")
     )
     resources = ndjson_lines.unionByName(json_counts).agg(
         F.coalesce(F.sum("resources"), F.lit(0)).cast("bigint").alias("resource_count")

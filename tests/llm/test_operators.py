@@ -80,6 +80,21 @@ def test_overlaps_survive_changed_words_and_spare_others(spark):
     assert not decontaminate.contaminated(frame(spark, texts), bench.limit(0)).count()
 
 
+def test_overlaps_reach_short_items_changed_near_their_ends(spark):
+    rng = random.Random(12)
+    items = [prose(rng, 16, longest=6) for _ in range(4)] + [prose(rng, 20, longest=6)]
+    texts = []
+    for item, changed in zip(items, [(3,), (2, 13), (0, 4, 12), (1, 5, 9, 13), (3, 4, 15, 16)]):
+        words = item.split()
+        for i in changed:
+            words[i] = "other"
+        texts.append(prose(rng, 30) + " " + " ".join(words) + " " + prose(rng, 30))
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.overlap_words, r.equal_words) for r in decontaminate.contaminated(frame(spark, texts), bench).collect()}
+    assert found.keys() == {(0, 0), (1, 1), (2, 2), (4, 4)} and found[0, 0] == (16, 15)
+    assert all(same >= 0.8 * size and size >= 13 for size, same in found.values())
+
+
 def test_seeds_reach_every_passage_with_three_changed_words():
     from itertools import combinations
 

@@ -175,15 +175,26 @@ def test_archives_survive_the_round_trip(spark):
     assert not warc.read_records(warc.normalise_archives(warc.write_archives(warc.with_revisits(pages.limit(0)), f"{out}/c", ""), f"{out}/d")).count()
 
 
-@pytest.mark.parametrize("weights", [{"a": 1.0, "b": 1.0}, {"a": 0.613, "b": 0.3, "c": 0.05, None: 0.037}, {"a": 1.0}])
+MANY = {f"s{i}": 1.0 for i in range(19)} | {"large": 9.5}
+
+
+@pytest.mark.parametrize("weights", [{"a": 1.0, "b": 1.0}, {"a": 0.613, "b": 0.3, "c": 0.05, None: 0.037}, {"a": 1.0}, MANY, {i: 1 + i % 7 / 3 for i in range(12_000)} | {"large": 9000.0}])
 def test_every_prefix_is_less_than_one_block_off(weights):
-    share = mixing.shares(weights)
-    placed, slots = Counter(), mixing.pfair_slots(share)
-    assert sum(share.values()) == mixing.PERIOD == len(slots)
-    for source, block, slot in slots:
-        assert block == placed[source]
-        placed[source] += 1
-        assert all(abs(placed[s] - n / mixing.PERIOD * (slot + 1)) < 1 for s, n in share.items())
+    exact = np.array(list(weights.values())) / sum(weights.values())
+    placed, every = np.zeros(len(exact)), 1 + len(exact) // 20
+    for slot, i in zip(range(50_000), mixing.pfair_order(mixing.whole_weights(list(weights.values())), [0] * len(exact))):
+        placed[i] += 1
+        if slot % every == 0:
+            assert (abs(placed - exact * (slot + 1)) < 1 + 1e-9).all()
+
+
+def test_stretches_continue_one_another(monkeypatch):
+    monkeypatch.setattr(mixing, "STRETCH", 7)
+    weights = mixing.whole_weights([0.5, 0.3, 0.21])
+    parts, placed = mixing.stretches(weights, [50, 90, 90])
+    whole = [i for _, i in zip(range(sum(placed)), mixing.pfair_order(weights, [0] * 3))]
+    assert [i for first, end, before in parts for _, i in zip(range(first, end), mixing.pfair_order(weights, before, first))] == whole
+    assert placed == [whole.count(i) for i in range(3)] and placed[0] == 50 and len(parts) > 10
 
 
 def test_mix_keeps_all_rows_and_its_weights(spark):

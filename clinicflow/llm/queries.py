@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import hashlib
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinicflow.llm import decontaminate, language, line_templates, mixing, nearest, quality, simhash, suffix_tree, warc
-from clinicflow.llm.storage import shared_folder
+from clinicflow.llm import centroids, decontaminate, language, line_templates, mixing, nearest, quality, simhash, suffix_tree, warc
+from clinicflow.llm.storage import shared_folder, stored
 
 #: When the pages were fetched, as the archives state it.
 FETCHED = "2026-01-01T00:00:00Z"
@@ -86,3 +89,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every text."""
     scores = quality.quality_scores(table(spark, folder, "documents"), trained_quality(spark, folder))
     return scores.select("doc_id", fold(F.col("doc_id"), 4, 2).alias("held_out"), "score", "predicted")
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty clusters of all vectors of 64 finite components, in steps of 1/256. A vector with a
+    component of 2^18 or more takes no part: its distances would not fit a long."""
+    finite = f"size(embedding) = 64 AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < {centroids.LARGEST // 256})"
+    rows = table(spark, folder, "embeddings").where(finite).selectExpr("vec_id", "transform(embedding, x -> floor(256D * x)) AS vector")
+    # Forty rows: the start is spread by a hash of the ids.
+    start = rows.orderBy(F.asc_nulls_last(F.expr("sha2('2:' || vec_id, 256)")), "vector").limit(40).collect()
+    found, final = centroids.clustered(rows, np.array([r.vector for r in start], np.int64).reshape(-1, 64))
+    found = stored(found, "clusters")
+    names = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(final.tolist())]
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    clusters = sums.join(spark.createDataFrame(names, "cluster int, centroid_sha256 string"), "cluster").withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    # At most forty rows.
+    return found.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

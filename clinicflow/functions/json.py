@@ -42,8 +42,9 @@ def strip_ws(text: Column) -> Column:
 
 
 def is_blank(text: Column) -> Column:
-    """True when ``text`` is empty or only white space."""
-    return strip_ws(text) == F.lit("")
+    """True when ``text`` is empty or only white space. Looks no further than the first other
+    character, where stripping both ends takes several times the memory of a long text."""
+    return F.ltrim(text, F.lit(WHITESPACE)) == F.lit("")
 
 
 def try_variant(text: Column) -> Column:

@@ -71,6 +71,7 @@ def unbundle(documents: DataFrame, hash_mode: str = "python", keep_invalid: bool
         "doc_text",
         "doc_kind",
         "landed_at",
+        "first_entry",
         is_bundle.alias("is_bundle"),
         F.when(is_bundle, entries).otherwise(F.array(F.col("value"))).alias("items"),
         hashes.alias("hashes"),
@@ -81,6 +82,7 @@ def unbundle(documents: DataFrame, hash_mode: str = "python", keep_invalid: bool
         "doc_text",
         "doc_kind",
         "landed_at",
+        "first_entry",
         "is_bundle",
         "hashes",
         F.posexplode_outer("items").alias("pos", "item"),
@@ -89,7 +91,7 @@ def unbundle(documents: DataFrame, hash_mode: str = "python", keep_invalid: bool
     rows = exploded.select(
         "source_file",
         "position",
-        F.when(F.col("is_bundle"), F.col("pos")).cast("int").alias("entry_index"),
+        F.when(F.col("is_bundle"), F.col("pos") + F.coalesce("first_entry", F.lit(0))).cast("int").alias("entry_index"),
         resource.alias("resource"),
         "doc_text",
         "doc_kind",

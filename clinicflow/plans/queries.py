@@ -14,7 +14,6 @@ one they write to a fresh folder inside the session's shared checkpoint director
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -49,6 +48,7 @@ from clinicflow.sinks.catalog import create_omop_tables as _create_omop_tables
 from clinicflow.sinks.catalog import described_tables
 from clinicflow.sinks.catalog import publish_tables as _publish_tables
 from clinicflow.sinks.export import export_json_tables
+from clinicflow.sinks.scratch import shared_dir
 from clinicflow.sinks.store import TableStore
 from clinicflow.sources import documents as D
 from clinicflow.sources import listing as L
@@ -58,19 +58,6 @@ CONFIG = RunConfig()
 OBSERVATION = "Observation"
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``. A local session
-    without one gets a fresh scratch folder; a cluster session must name one."""
-    sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="clinicflow-"))
-        folder = sc.getCheckpointDir()
-    return folder.rstrip("/")
-
-
 def fresh_store(spark: SparkSession, name: str) -> TableStore:
     return TableStore(spark, f"{shared_dir(spark)}/clinicflow/{name}-{uuid.uuid4().hex}")
 
@@ -190,7 +177,7 @@ def resource_version_history(spark: SparkSession, folder: str, store: TableStore
 
 def admission_message_load(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Stores the resources of admission messages, linked to their patient and encounter."""
-    documents = D.parsed_documents(read_landing_tables(spark, folder), ["message"])
+    documents = D.parsed_documents(read_landing_tables(spark, folder), ["message"], whole=True)
     return stored_table(spark, "admission_message_resources", _admission_message_load(documents), store)
 
 

@@ -5,7 +5,8 @@ text, 1 for a whole file), which together with the Bundle entry index give the s
 order that "loaded last" refers to.
 
 ``parsed_documents`` is the internal frame used by the loaders: it carries the
-parsed Variant value so that no later step parses the text again.
+parsed Variant value so that no later step parses the text again. There, a Bundle too large
+to parse whole is one document for each entry, with the entry's number in ``first_entry``.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions.json import is_blank, parse_once, parse_strict, strip_ws
+from clinicflow.sources import bundles
 from clinicflow.sources.landing import Landing, has_suffix
 from clinicflow.sql import RESOURCES_CTE
 
@@ -49,6 +51,7 @@ def parsed_ndjson_documents(lines: DataFrame, types: list[str] | None = None, fi
         "value",
         F.lit(NDJSON).alias("doc_kind"),
         "landed_at",
+        F.lit(None).cast("int").alias("first_entry"),
     )
 
 
@@ -60,7 +63,8 @@ def parsed_json_documents(files: DataFrame, types: list[str] | None = None, chos
     chosen = has_suffix(F.col("source_file"), ".json") if chosen is None else chosen
     selected = files.where(chosen).where(~is_blank(F.col("file_text")))
     selected = selected.where(may_hold(F.col("file_text"), types))
-    selected = parse_once(selected.select("source_file", "file_text", "landed_at"), strip_ws(F.col("file_text")), "whole")
+    cut = F.col("first_entry") if "first_entry" in files.columns else F.lit(None).cast("int").alias("first_entry")
+    selected = parse_once(selected.select("source_file", "file_text", "landed_at", cut), strip_ws(F.col("file_text")), "whole")
     lines = F.split(F.col("file_text"), _LINE_BREAK)
     first_line = F.get(F.filter(lines, lambda x: ~is_blank(x)), 0)
     line_mode = F.col("whole").isNull() & parse_strict(strip_ws(first_line)).isNotNull()
@@ -86,16 +90,18 @@ def parsed_json_documents(files: DataFrame, types: list[str] | None = None, chos
         lambda d: ~is_blank(d["doc_text"]),
     )
     docs = F.when(line_mode, line_docs).otherwise(whole_doc).cast(f"array<{doc_type}>")
-    return selected.select("source_file", "landed_at", F.inline(docs)).select(
-        "source_file", "position", "doc_text", "value", "doc_kind", "landed_at"
+    return selected.select("source_file", "landed_at", "first_entry", F.inline(docs)).select(
+        "source_file", "position", "doc_text", "value", "doc_kind", "landed_at", "first_entry"
     )
 
 
-def parsed_documents(landing: Landing, types: list[str] | None = None) -> DataFrame:
+def parsed_documents(landing: Landing, types: list[str] | None = None, whole: bool = False) -> DataFrame:
     """All documents of both landing shapes with their parsed values (NULL if invalid).
     With ``types``, only documents that may hold resources of those types (invalid
-    documents that do not name them are left out too)."""
-    return parsed_ndjson_documents(landing.lines, types).unionByName(parsed_json_documents(landing.files, types))
+    documents that do not name them are left out too). ``whole`` keeps the entries of large
+    Bundles together, for steps that look at several at once."""
+    files = landing.files if whole else landing.cut_files
+    return parsed_ndjson_documents(landing.lines, types).unionByName(parsed_json_documents(files, types))
 
 
 def named_documents(landing: Landing, source_files: list[str] | None = None) -> DataFrame:
@@ -105,7 +111,7 @@ def named_documents(landing: Landing, source_files: list[str] | None = None) ->
     skipped = ~has_suffix(path, ".json") & ~has_suffix(path, ".ndjson")
     chosen = skipped if source_files is None else path.isin(*source_files)
     return parsed_ndjson_documents(landing.lines, files=chosen).unionByName(
-        parsed_json_documents(landing.files, chosen=chosen)
+        parsed_json_documents(landing.cut_files, chosen=chosen)
     )
 
 
@@ -124,12 +130,20 @@ def json_documents(files: DataFrame) -> DataFrame:
     """Documents of ``.json`` files: the whole file when it is one JSON value, each
     non-blank line when the file is line-delimited, else one invalid document:
     ``source_file, doc_index, doc_text, is_valid``."""
-    return parsed_json_documents(files).select(
+    large = files.where(bundles.is_large(F.col("file_text")) & has_suffix(F.col("source_file"), ".json"))
+    done = None
+    if not large.isEmpty():
+        # Bundles that could be cut are valid, and need not be parsed whole.
+        cut = bundles.cut_files(bundles.bundle_entries(large))
+        done = large.join(cut, bundles.same_file(large), "left_semi")
+        files = files.join(cut, bundles.same_file(files), "left_anti")
+    documents = parsed_json_documents(files).select(
         "source_file",
         F.col("position").alias("doc_index"),
         "doc_text",
         F.col("value").isNotNull().alias("is_valid"),
     )
+    return documents if done is None else documents.union(done.select("source_file", F.lit(1), "file_text", F.lit(True)))
 
 
 # Reference SQL: one row per non-blank .ndjson line with its validity.

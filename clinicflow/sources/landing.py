@@ -13,10 +13,13 @@ these two frames, so the two routes give the same results.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clinicflow.sources import bundles
+
 LINES_TABLE = "fhir_ndjson_lines"
 FILES_TABLE = "fhir_json_files"
 VOCABULARY_TABLE = "concept_vocabulary"
@@ -33,6 +36,14 @@ NDJSON_GLOB = "*.[nN][dD][jJ][sS][oO][nN]"
 class Landing:
     lines: DataFrame
     files: DataFrame
+    #: The rows of ``files`` that are too large to parse whole, where a source knows them without reading.
+    large_files: DataFrame | None = None
+
+    @cached_property
+    def cut_files(self) -> DataFrame:
+        """``files`` with large Bundles cut into entries, for the loaders. Looks for them once, on first use."""
+        large = self.files.where(bundles.is_large(F.col("file_text"))) if self.large_files is None else self.large_files
+        return self.files if large.isEmpty() else bundles.with_bundles_cut(self.files, large)
 
 
 def read_landing_tables(spark: SparkSession, folder: str) -> Landing:
@@ -60,16 +71,15 @@ def read_landing_directory(spark: SparkSession, path: str) -> Landing:
     same file plus the position inside the split. The file modification time stands in
     for the arrival time.
     """
-    files = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", JSON_GLOB)
-        .text(path, wholetext=True)
-        .select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("value").alias("file_text"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-        )
-    )
+    whole = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", JSON_GLOB).text(path, wholetext=True)
+    columns = [
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("value").alias("file_text"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    ]
+    # Spark compares sizes in the file listing, so smaller files are not read for it.
+    large = whole.where(F.col("_metadata.file_size") >= bundles.LARGE_FILE).select(*columns)
+    files = whole.select(*columns)
     raw = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", NDJSON_GLOB)
@@ -97,4 +107,4 @@ def read_landing_directory(spark: SparkSession, path: str) -> Landing:
         "line_text",
         "landed_at",
     )
-    return Landing(lines=lines, files=files)
+    return Landing(lines=lines, files=files, large_files=large)

@@ -30,19 +30,24 @@ def _make_document_digests(whitespace: str):
     """Build ``document_digests`` as a closure, so that Spark ships it to Python
     workers by value: the workers need only the standard library, not this package."""
 
-    # Numbers that a double may not hold as written: 16 digits or more, or an exponent.
-    delicate = re.compile(r"[\s:,\[]-?(?:[0-9.]{17}|[0-9.]+[eE])")
+    # Numbers that a double may not give back as written: 16 digits or more, an exponent, or zeros at the end.
+    delicate = re.compile(r"[\s:,\[]-?(?:[0-9.]{17}|[0-9.]+[eE]|[0-9]+\.[0-9]+0(?![0-9]))")
     marked = re.compile(r'"\\u0000number (-?[0-9][0-9.eE+-]*)"')
 
-    def digest(value: object, as_written: object) -> tuple[str, str]:
+    def sha256(text: str) -> str:
+        return hashlib.sha256(text.encode("utf-8")).hexdigest()
+
+    def digest(value: object, as_written: object) -> tuple[str, str, str | None]:
         canonical = json.dumps(value, sort_keys=True, separators=(",", ":"))
-        compact = json.dumps(as_written, separators=(",", ":"))
+        compact, written = json.dumps(as_written, separators=(",", ":")), None
         if as_written is not value:
             compact = marked.sub(r"\1", compact)
-        return hashlib.sha256(canonical.encode("utf-8")).hexdigest(), compact
+            exact = marked.sub(r"\1", json.dumps(as_written, sort_keys=True, separators=(",", ":")))
+            written = sha256(exact) if exact != canonical else None
+        return sha256(canonical), compact, written
 
-    def document_digests(text: str | None) -> list[tuple[str, str] | None] | None:
-        """``(hash, compact JSON)`` for one document: one per Bundle entry (NULL where
+    def document_digests(text: str | None) -> list[tuple[str, str, str | None] | None] | None:
+        """``(hash, compact JSON, hash with numbers as written, if another)`` for one document: one per Bundle entry (NULL where
         the entry has no non-empty resource object), or one for any other document.
         The compact JSON keeps the source's key order and number forms; non-ASCII
         text is written as escapes, so the text is always valid to ship back."""
@@ -55,7 +60,7 @@ def _make_document_digests(whitespace: str):
         except (ValueError, RecursionError):  # the second: nested too deeply
             return None
         if isinstance(doc, dict) and doc.get("resourceType") == "Bundle" and isinstance(doc.get("entry"), list):
-            out: list[tuple[str, str] | None] = []
+            out: list[tuple[str, str, str | None] | None] = []
             for entry, exact_entry in zip(doc["entry"], exact["entry"]):
                 resource = entry.get("resource") if isinstance(entry, dict) else None
                 usable = isinstance(resource, dict) and resource
@@ -76,7 +81,7 @@ def document_hashes(text: str | None) -> list[str | None] | None:
 
 
 DIGEST_TYPE = T.ArrayType(
-    T.StructType([T.StructField("hash", T.StringType()), T.StructField("json", T.StringType())])
+    T.StructType([T.StructField("hash", T.StringType()), T.StructField("json", T.StringType()), T.StructField("written", T.StringType())])
 )
 
 

@@ -49,7 +49,8 @@ def unbundle(documents: DataFrame, hash_mode: str = "python", keep_invalid: bool
     Bundle stays one row. Any other document is itself one row.
 
     Columns: ``source_file, position, entry_index, resource (variant), resource_type,
-    resource_id, resource_json, doc_text, doc_kind, raw_hash, landed_at``.
+    resource_id, resource_json, doc_text, doc_kind, raw_hash, written_hash, landed_at``; the last hash
+    also tells numbers of equal value apart that are written differently.
 
     With ``keep_invalid``, an invalid document stays as one row whose ``resource`` is
     NULL, so that one pass yields both Bronze and quarantine rows.
@@ -117,6 +118,7 @@ def unbundle(documents: DataFrame, hash_mode: str = "python", keep_invalid: bool
         "doc_text",
         "doc_kind",
         raw_hash.alias("raw_hash"),
+        F.coalesce(F.col("digest.written"), raw_hash).alias("written_hash"),
         "landed_at",
     )
 
@@ -244,12 +246,13 @@ def approx_ingestion_audit_by_type(bronze: DataFrame, rejected: DataFrame, rsd:
 
 
 def load_outcome(documents: DataFrame) -> DataFrame:
-    """Each resource and each invalid document with its place, type and id; ``parse_status`` is
+    """Each resource and each invalid document with its place, type and id (null unless a string); ``parse_status`` is
     ``parsed`` for an object with a type, else ``rejected``."""
     rows = unbundle(documents, hash_mode="none", keep_invalid=True)
     status = F.when(F.col("resource_type").isNotNull(), F.lit("parsed")).otherwise(F.lit("rejected"))
+    resource_id = json_string(F.col("resource"), "$.id").alias("resource_id")
     return rows.select(
-        "source_file", "position", "entry_index", "resource_type", "resource_id", status.alias("parse_status")
+        "source_file", "position", "entry_index", "resource_type", resource_id, status.alias("parse_status")
     )
 
 

@@ -15,8 +15,8 @@ def resource_version_history(resources: DataFrame) -> DataFrame:
 
     Copies are ordered by arrival, then by source order. A version starts wherever the
     content hash differs from the copy before, so a return to earlier content is a new
-    version, while key order, spacing and escapes make none. Numbers differ when their type
-    does (``20`` and ``20.0``), not by trailing zeros (``0.1`` and ``0.10``). ``resources``
+    version, while key order, spacing and escapes make none. Numbers differ when they are written
+    differently (``20`` and ``20.0``, ``0.1`` and ``0.10``). ``resources``
     are unbundled resources with Python content hashes.
 
     All steps need the rows of one resource together and in order, so they share a single
@@ -24,10 +24,10 @@ def resource_version_history(resources: DataFrame) -> DataFrame:
     """
     place = source_order(F.col("source_file"), F.col("position"), F.col("entry_index"))
     rows = resources.where(F.col("resource_type").isNotNull() & F.nullif("resource_id", F.lit("")).isNotNull()).select(
-        *KEY, "raw_hash", "resource_json", F.struct("landed_at", place.alias("place"), "raw_hash").alias("arrival")
+        *KEY, "written_hash", "resource_json", F.struct("landed_at", place.alias("place"), "written_hash").alias("arrival")
     )
     in_order = Window.partitionBy(*KEY).orderBy("arrival")
-    started = ~F.col("raw_hash").eqNullSafe(F.lag("raw_hash").over(in_order)) | (F.row_number().over(in_order) == 1)
+    started = ~F.col("written_hash").eqNullSafe(F.lag("written_hash").over(in_order)) | (F.row_number().over(in_order) == 1)
     numbered = rows.withColumn("started", started.cast("bigint")).withColumn(
         "version_number", F.sum("started").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )

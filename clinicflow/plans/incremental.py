@@ -87,8 +87,10 @@ def load_new_files(spark: SparkSession, landing: Landing, store: TableStore, con
 
 
 def table_counts(store: TableStore) -> DataFrame:
-    """Rows of each table that the loads keep up to date."""
+    """Rows of each table that the loads keep up to date, 0 before the first load."""
     loads = finished_loads(store)
+    if not loads:
+        return store.spark.createDataFrame([(name, 0) for name in [*GROWING, *GOLD_TABLES]], "table_name string, row_count long")
     tables = {name: grown_table(store, name, loads) for name in GROWING}
     tables |= {name: store.read(name) for name in GOLD_TABLES}
     counts = None

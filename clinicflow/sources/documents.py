@@ -101,7 +101,8 @@ def parsed_documents(landing: Landing, types: list[str] | None = None, whole: bo
     documents that do not name them are left out too). ``whole`` keeps the entries of large
     Bundles together, for steps that look at several at once."""
     files = landing.files if whole else landing.cut_files
-    return parsed_ndjson_documents(landing.lines, types).unionByName(parsed_json_documents(files, types))
+    chosen = F.lit(True) if landing.named else None
+    return parsed_ndjson_documents(landing.lines, types, chosen).unionByName(parsed_json_documents(files, types, chosen))
 
 
 def named_documents(landing: Landing, source_files: list[str] | None = None) -> DataFrame:

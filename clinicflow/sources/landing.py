@@ -38,6 +38,8 @@ class Landing:
     files: DataFrame
     #: The rows of ``files`` that are too large to parse whole, where a source knows them without reading.
     large_files: DataFrame | None = None
+    #: Whether the files were named, and so load whatever their suffix.
+    named: bool = False
 
     @cached_property
     def cut_files(self) -> DataFrame:
@@ -62,8 +64,15 @@ def has_suffix(path, suffix: str):
     return F.lower(path).endswith(suffix)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
+    return found is not None and len(found) == 1 and found[0].isFile()
+
+
 def read_landing_directory(spark: SparkSession, path: str) -> Landing:
-    """Landing frames from real files under ``path`` (searched recursively).
+    """Landing frames from real files under ``path`` (searched recursively), or from the one file
+    that ``path`` names: by line if it ends in ``.ndjson``, else whole, whatever its suffix.
 
     ``.json`` files are read whole, one row per file. ``.ndjson`` files are read with
     the splittable line reader, so a large export is spread over many tasks; line
@@ -71,7 +80,10 @@ def read_landing_directory(spark: SparkSession, path: str) -> Landing:
     same file plus the position inside the split. The file modification time stands in
     for the arrival time.
     """
-    whole = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", JSON_GLOB).text(path, wholetext=True)
+    named = _is_file(spark, path)
+    by_line = path.lower().endswith(".ndjson")
+    reader = lambda glob: spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*" if named else glob)
+    whole = reader(JSON_GLOB).text(path, wholetext=True).where(F.lit(not (named and by_line)))
     columns = [
         F.col("_metadata.file_path").alias("source_file"),
         F.col("value").alias("file_text"),
@@ -81,9 +93,9 @@ def read_landing_directory(spark: SparkSession, path: str) -> Landing:
     large = whole.where(F.col("_metadata.file_size") >= bundles.LARGE_FILE).select(*columns)
     files = whole.select(*columns)
     raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", NDJSON_GLOB)
+        reader(NDJSON_GLOB)
         .text(path)
+        .where(F.lit(by_line or not named))
         .select(
             F.col("_metadata.file_path").alias("source_file"),
             F.col("_metadata.file_block_start").alias("block_start"),
@@ -107,4 +119,4 @@ def read_landing_directory(spark: SparkSession, path: str) -> Landing:
         "line_text",
         "landed_at",
     )
-    return Landing(lines=lines, files=files, large_files=large)
+    return Landing(lines=lines, files=files, large_files=large, named=named)

@@ -83,13 +83,14 @@ def test_claims_of_each_currency(spark):
 def test_named_files_load_whatever_their_suffix(spark):
     source = landing(
         spark,
-        {"a.log": [json.dumps(patient("p1")), " ", "{broken"], "b.ndjson": lines(patient("p2"))},
+        {"a.log": [json.dumps(patient("p1")), " ", "{broken", '{"resourceType":"Patient","id":12}'], "b.ndjson": lines(patient("p2"))},
         {"c.json.bak": bundle(patient("p3")), "d.json": "[1]"},
     )
     skipped = load_outcome(named_documents(source)).collect()
     assert bag(skipped) == bag([
         ("a.log", 1, None, "Patient", "p1", "parsed"),
         ("a.log", 3, None, None, None, "rejected"),
+        ("a.log", 4, None, "Patient", None, "parsed"),
         ("c.json.bak", 1, 0, "Patient", "p3", "parsed"),
     ])
     named = load_outcome(named_documents(source, ["b.ndjson", "d.json"])).collect()

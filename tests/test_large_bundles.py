@@ -77,3 +77,15 @@ def test_directory_of_files(spark, tmp_path, monkeypatch):
     assert landing.large_files.count() == 1
     rows = unbundle(parsed_documents(landing), hash_mode="none").where("resource_type IS NOT NULL")
     assert {(r.entry_index, r.resource_id) for r in rows.collect()} == {(i, f"p{i}") for i in range(40)}
+
+
+def test_named_file_loads_whatever_its_suffix(spark, tmp_path):
+    (tmp_path / "export.txt").write_text('{"resourceType":"Bundle","entry":[\n%s]}' % patient(1))
+    (tmp_path / "more.NDJSON").write_text('{"resourceType":"Patient","id":"a"}\n\n{"resourceType":"Patient","id":"b"}\n')
+
+    def found(path):
+        rows = unbundle(parsed_documents(read_landing_directory(spark, str(path))), hash_mode="none")
+        return {(r.position, r.resource_id) for r in rows.collect()}
+
+    assert found(tmp_path / "export.txt") == {(1, "p1")}
+    assert found(tmp_path / "more.NDJSON") == found(tmp_path) == {(1, "a"), (3, "b")}

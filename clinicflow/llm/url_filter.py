@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.llm.components import connected_components
+from clinicflow.llm.storage import stored
 
 #: ``(verdict, host, path)``
 Rule = tuple[str, str, str]
@@ -47,7 +48,8 @@ def judged(pages: DataFrame, links: DataFrame, rules: list[Rule]) -> DataFrame:
     others, is blocked by rule, and else allowed. Null links are no links; a null url has no host,
     no rule and no alias, and is allowed. Repeated rows each get a row."""
     rule = lambda url: deciding_rule(host_of(url), path_of(url), rules)
-    edges = links.where("url IS NOT NULL AND target IS NOT NULL")
+    # Stored, as the links may be costly to find and are read several times.
+    edges = stored(links.select("url", "target").where("url IS NOT NULL AND target IS NOT NULL"), "links")
     groups = connected_components(edges.select(F.xxhash64("url").alias("a"), F.xxhash64("target").alias("b")))
     addresses = edges.select("url").union(edges.select("target"))
     bad = addresses.where(rule(F.col("url"))["verdict"] == "block").select(F.xxhash64("url").alias("node")).distinct()

@@ -13,8 +13,9 @@ document index, then Bundle entry, greatest wins.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions.dates import age_group, month_bucket
@@ -48,6 +49,28 @@ def _present(col: str):
     return F.nullif(F.col(col), F.lit("")).isNotNull()
 
 
+def row_total(df: DataFrame) -> Column:
+    """The number of rows, where a row of a summary (with ``row_count``) stands for several."""
+    return F.sum("row_count") if "row_count" in df.columns else F.count(F.lit(1))
+
+
+def summarised(silver: Mapping) -> dict[str, DataFrame]:
+    """What the Gold tables need of the Silver tables, with equal facts of a patient in one row: counts,
+    exact sums, and the greatest source order. Each summary can take its table's place in the Gold
+    functions, and so can the summaries of several loads together."""
+    greatest = F.max(ORDER).alias(ORDER)
+    count = F.count(F.lit(1)).alias("row_count")
+    patient = silver["silver_patient"].groupBy("patient_id").agg(F.max_by(F.struct(*PATIENT_COLUMNS[1:]), F.col(ORDER)).alias("latest"), greatest)
+    month = month_bucket(F.col("start_datetime"))
+    return {
+        "silver_patient": patient.select("patient_id", "latest.*", ORDER),
+        "silver_condition": silver["silver_condition"].groupBy("patient_id", "condition_display").agg(count, greatest),
+        "silver_encounter": silver["silver_encounter"].groupBy("patient_id", month.alias("month")).agg(count, F.max("start_datetime").alias("start_datetime")).drop("month"),
+        "silver_medication": silver["silver_medication"].groupBy("patient_id", "medication_display").agg(count),
+        "silver_claim": _claims_per_patient(silver["silver_claim"]),
+    }
+
+
 def latest_patient_record(patient: DataFrame) -> DataFrame:
     """One row per non-empty ``patient_id``: the copy loaded last."""
     latest = (
@@ -90,30 +113,35 @@ def gold_patient_summary(
     The four fact tables are narrowed to ``(patient_id, flags, amount)``, unioned and
     aggregated once per patient, then joined once to the patients."""
     zero = F.lit(0).cast("bigint")
-    no_amount = F.lit(None).cast("double")
 
-    def facts(df: DataFrame, c: int, e: int, m: int, amount=no_amount) -> DataFrame:
+    def facts(df: DataFrame, c: int, e: int, m: int, amount=None, large=None) -> DataFrame:
+        rows = F.col("row_count") if "row_count" in df.columns else F.lit(1)
         return df.where(_present("patient_id")).select(
             "patient_id",
-            F.lit(c).cast("bigint").alias("c"),
-            F.lit(e).cast("bigint").alias("e"),
-            F.lit(m).cast("bigint").alias("m"),
-            amount.alias("amount"),
+            (c * rows).cast("bigint").alias("c"),
+            (e * rows).cast("bigint").alias("e"),
+            (m * rows).cast("bigint").alias("m"),
+            (as_money(F.lit(None).cast("double")) if amount is None else amount).alias("amount"),
+            (F.lit(None).cast("double") if large is None else large).alias("large"),
         )
 
-    valid_amount = F.when(F.col("amount") >= 0, F.col("amount"))
+    if "claims" in claim.columns:
+        amounts = facts(claim, 0, 0, 0, F.col("amount"), F.col("large"))
+    else:
+        valid = claim.where(F.col("amount") >= 0)
+        amounts = facts(valid, 0, 0, 0, as_money(F.col("amount")), large_amount(F.col("amount")))
     per_patient = (
         facts(condition, 1, 0, 0)
         .unionByName(facts(encounter, 0, 1, 0))
         .unionByName(facts(medication, 0, 0, 1))
-        .unionByName(facts(claim, 0, 0, 0, valid_amount).where(F.col("amount").isNotNull()))
+        .unionByName(amounts)
         .groupBy("patient_id")
         .agg(
             F.sum("c").alias("condition_count"),
             F.sum("e").alias("encounter_count"),
             F.sum("m").alias("medication_count"),
-            F.sum(as_money(F.col("amount"))).alias("claim_total"),
-            F.sum(large_amount(F.col("amount"))).alias("large_total"),
+            F.sum("amount").alias("claim_total"),
+            F.sum("large").alias("large_total"),
         )
     )
     return _patients_with_age(latest, as_of).join(per_patient, "patient_id", "left").select(
@@ -149,7 +177,7 @@ def gold_condition_prevalence(condition: DataFrame, latest: DataFrame, as_of: dt
     unknown patients fall in age group ``unknown``."""
     display = F.coalesce(F.nullif(F.col("condition_display"), F.lit("")), F.lit(UNKNOWN_DISPLAY))
     per_patient = condition.groupBy("patient_id", display.alias("condition_display")).agg(
-        F.count(F.lit(1)).alias("rows")
+        row_total(condition).alias("rows")
     )
     ages = _patients_with_age(latest, as_of).select("patient_id", "age_group")
     return (
@@ -191,7 +219,7 @@ def approx_condition_prevalence_patients(
 def gold_encounter_utilization(encounter: DataFrame) -> DataFrame:
     """Encounter rows per month of their start text."""
     return encounter.groupBy(month_bucket(F.col("start_datetime")).alias("encounter_month")).agg(
-        F.count(F.lit(1)).alias("encounter_count")
+        row_total(encounter).alias("encounter_count")
     )
 
 
@@ -206,6 +234,8 @@ def _cost_rows(grouped: DataFrame) -> DataFrame:
 
 
 def _claims_per_patient(claim: DataFrame) -> DataFrame:
+    if "claims" in claim.columns:  # summaries
+        return claim.groupBy("patient_id").agg(*[F.sum(c).alias(c) for c in ("claims", "large", "amount")])
     return (
         claim.where(F.col("amount") >= 0)
         .groupBy("patient_id")
@@ -263,7 +293,7 @@ def gold_claim_cost_all_conditions(claim: DataFrame, condition: DataFrame) -> Da
 def _medication_rows_per_patient(medication: DataFrame) -> DataFrame:
     display = F.coalesce(F.nullif(F.col("medication_display"), F.lit("")), F.lit(UNKNOWN_MEDICATION))
     return medication.groupBy("patient_id", display.alias("medication_display")).agg(
-        F.count(F.lit(1)).alias("requests")
+        row_total(medication).alias("requests")
     )
 
 

@@ -1,20 +1,22 @@
 """Loading only what has newly landed.
 
 Bronze, Silver and OMOP tables grow by one folder per load, since their rows depend on one
-resource alone. Gold tables are built anew from the stored Silver tables. A load counts once its
+resource alone. So does a summary of each load for every patient: counts, exact sums and the records
+loaded last. Gold tables are built from the summaries of all loads, not from all Silver rows. A load counts once its
 list of files is stored, which happens last: a load that was cut off is not read, and the next
 one overwrites it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.config import RunConfig
+from clinicflow.operators.gold import summarised
 from clinicflow.operators.omop import OMOP_TABLES
 from clinicflow.operators.silver import SILVER_TABLES
 from clinicflow.plans import jobs
@@ -25,6 +27,8 @@ from clinicflow.sources.landing import Landing
 GROWING = ["bronze_fhir_resources", "bronze_rejected_records", *SILVER_TABLES, *OMOP_TABLES]
 LOADED_FILES = "loaded_files"
 _NEW_FILES = "_new_files"
+_SUMMARY = "_patients_"
+SUMMARISED = ["silver_patient", "silver_condition", "silver_encounter", "silver_medication", "silver_claim"]
 
 
 @dataclass(frozen=True)
@@ -37,15 +41,21 @@ class LoadStore(TableStore):
         return f"{super().path(name)}/load={self.load}"
 
 
-def finished_loads(store: TableStore) -> list[int]:
-    """The numbers of the loads whose tables are complete."""
+def _is_stored(store: TableStore, name: str) -> bool:
     try:
-        files = store.read(LOADED_FILES)
+        store.read(name)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
+        return False
+    return True
+
+
+def finished_loads(store: TableStore) -> list[int]:
+    """The numbers of the loads whose tables are complete."""
+    if not _is_stored(store, LOADED_FILES):
         return []
-    return sorted(row[0] for row in files.select("load").distinct().collect())
+    return sorted(row[0] for row in store.read(LOADED_FILES).select("load").distinct().collect())
 
 
 def grown_table(store: TableStore, name: str, loads: list[int]) -> DataFrame:
@@ -61,6 +71,19 @@ def _new_files(landing: Landing, store: TableStore, loads: list[int]) -> DataFra
     return landed.join(store.read(LOADED_FILES), file, "left_anti") if loads else landed
 
 
+def patient_summaries(part: LoadStore, loads: list[int]) -> dict[str, DataFrame]:
+    """Stores the summaries of the load ``part`` and returns those of all ``loads``, by the Silver table
+    that each stands for. Loads stored before there were summaries get theirs now."""
+    earlier = [load for load in loads if load != part.load]
+    missing = [] if not earlier or _is_stored(replace(part, load=max(earlier)), _SUMMARY + "silver_patient") else earlier
+    for load in [*missing, part.load]:
+        place = replace(part, load=load)
+        for name, rows in summarised(jobs.stored_silver(place)).items():
+            place.write(_SUMMARY + name, rows)
+    whole = TableStore(part.spark, part.root, part.format)
+    return {name: grown_table(whole, _SUMMARY + name, loads) for name in SUMMARISED}
+
+
 def load_new_files(spark: SparkSession, landing: Landing, store: TableStore, config: RunConfig) -> bool:
     """Brings the stored tables up to date with ``landing``; False if it holds no new file.
     A file is known by its path and arrival time. Texts of files loaded earlier are not parsed."""
@@ -80,8 +103,7 @@ def load_new_files(spark: SparkSession, landing: Landing, store: TableStore, con
     jobs.bronze_ingest_job(spark, Landing(lines=new(landing.lines), files=new(landing.files)), part, config)
     jobs.silver_parse_job(spark, part)
     jobs.omop_build_job(spark, part)
-    silver = {name: grown_table(store, name, [*loads, part.load]) for name in SILVER_TABLES}
-    jobs.gold_publish_job(spark, store, config, silver)
+    jobs.gold_publish_job(spark, store, config, patient_summaries(part, [*loads, part.load]))
     part.write(LOADED_FILES, files)
     return True
 

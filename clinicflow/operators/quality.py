@@ -4,9 +4,9 @@ A check never stops a run or removes a row; it yields the violating rows. Four r
 builders (required field, predicate, unique key, foreign key) make the eight checks,
 and they work on any DataFrame.
 
-Foreign-key checks are anti joins against the distinct non-empty key set; Spark
-shuffles both sides by the key and adaptive execution splits a skewed key, so one
-patient with many encounters does not stall a single task.
+Foreign-key checks take two steps: the distinct cited ids are compared with the known
+ones, and those that are unknown are stored; then the rows that cite them are fetched. Spark
+knows the size of the stored ids, so while they are few, no row is shuffled to find them.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from clinicflow.config import RunConfig
 from clinicflow.functions.dates import calendar_date, date_lit, timestamp_lit
 from clinicflow.functions.json import row_json
 from clinicflow.operators.silver import SILVER_CLAIM_SQL, SILVER_OBSERVATION_SQL, public
+from clinicflow.sinks.scratch import stored
 from clinicflow.sql import RESOURCES_CTE
 
 CHECKS = [
@@ -72,13 +73,27 @@ def repeated_keys(df: DataFrame, keys: list[str], count_name: str = "duplicate_c
     )
 
 
+def unknown_ids(tables: list[DataFrame], col: str, target: DataFrame, target_col: str, null_fails: bool) -> DataFrame:
+    """``unknown_id``: the distinct values of ``col`` in ``tables`` that equal no non-empty
+    ``target_col``, stored. NULL and empty values are among them with ``null_fails``."""
+    cited = None
+    for df in tables:
+        ids = (df if null_fails else df.where(~missing(col))).select(F.col(col).alias("unknown_id")).distinct()
+        cited = ids if cited is None else cited.unionByName(ids)
+    known = target.where(~missing(target_col)).select(F.col(target_col).alias("unknown_id"))
+    return stored(cited.join(known, "unknown_id", "left_anti").distinct(), "unknown-ids")
+
+
+def citing(df: DataFrame, col: str, unknown: DataFrame) -> DataFrame:
+    """Rows whose ``col`` is one of the unknown ids."""
+    rows = public(df)
+    return rows.join(unknown, rows[col].eqNullSafe(unknown["unknown_id"]), "left_semi")
+
+
 def unresolved(df: DataFrame, col: str, target: DataFrame, target_col: str, null_fails: bool) -> DataFrame:
     """Rows whose ``col`` equals no non-empty ``target_col``. With ``null_fails`` a NULL
     or empty value is a violation; otherwise it passes."""
-    # Without a distinct: an aggregate here would keep Spark from splitting a skewed join.
-    known = target.where(~missing(target_col)).select(F.col(target_col).alias(col))
-    candidates = public(df) if null_fails else public(df).where(~missing(col))
-    return candidates.join(known, col, "left_anti").select(*candidates.columns)
+    return citing(df, col, unknown_ids([df], col, target, target_col, null_fails))
 
 
 def patient_id_not_null(patient: DataFrame) -> DataFrame:
@@ -120,9 +135,11 @@ def referential_integrity_check(silver) -> DataFrame:
     """Clinical rows citing an encounter that is present but unknown; a NULL or empty
     reference passes. Evidence is the whole row as JSON."""
     encounter = silver["silver_encounter"]
+    tables = [silver[table] for table, _ in ENCOUNTER_REFERENCING]
+    unknown = unknown_ids(tables, "encounter_id", encounter, "encounter_id", null_fails=False)
     parts = []
     for table, id_col in ENCOUNTER_REFERENCING:
-        rows = unresolved(silver[table], "encounter_id", encounter, "encounter_id", null_fails=False)
+        rows = citing(silver[table], "encounter_id", unknown)
         parts.append(
             rows.select(
                 F.lit(table).alias("source_table"),

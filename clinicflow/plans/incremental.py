@@ -2,7 +2,8 @@
 
 Bronze, Silver and OMOP tables grow by one folder per load, since their rows depend on one
 resource alone. So does a summary of each load for every patient: counts, exact sums and the records
-loaded last. Gold tables are built from the summaries of all loads, not from all Silver rows. A load counts once its
+loaded last. Gold tables are built from the summaries of all loads, not from all Silver rows, and each load
+leaves its own, so that a load that fails changes none that are read. A load counts once its
 list of files is stored, which happens last: a load that was cut off is not read, and the next
 one overwrites it.
 """
@@ -65,6 +66,12 @@ def grown_table(store: TableStore, name: str, loads: list[int]) -> DataFrame:
     return rows.where(F.col("load").isin(*loads)).drop("load")
 
 
+def gold_tables(store: TableStore, loads: list[int]) -> dict[str, DataFrame]:
+    """The Gold tables as the last of the given loads left them."""
+    last = LoadStore(store.spark, store.root, store.format, load=max(loads))
+    return {name: last.read(name) for name in GOLD_TABLES}
+
+
 def _new_files(landing: Landing, store: TableStore, loads: list[int]) -> DataFrame:
     file = ["source_file", "landed_at"]
     landed = landing.lines.select(*file).unionByName(landing.files.select(*file)).distinct()
@@ -103,7 +110,7 @@ def load_new_files(spark: SparkSession, landing: Landing, store: TableStore, con
     jobs.bronze_ingest_job(spark, Landing(lines=new(landing.lines), files=new(landing.files)), part, config)
     jobs.silver_parse_job(spark, part)
     jobs.omop_build_job(spark, part)
-    jobs.gold_publish_job(spark, store, config, patient_summaries(part, [*loads, part.load]))
+    jobs.gold_publish_job(spark, part, config, patient_summaries(part, [*loads, part.load]))
     part.write(LOADED_FILES, files)
     return True
 
@@ -114,7 +121,7 @@ def table_counts(store: TableStore) -> DataFrame:
     if not loads:
         return store.spark.createDataFrame([(name, 0) for name in [*GROWING, *GOLD_TABLES]], "table_name string, row_count long")
     tables = {name: grown_table(store, name, loads) for name in GROWING}
-    tables |= {name: store.read(name) for name in GOLD_TABLES}
+    tables |= gold_tables(store, loads)
     counts = None
     for name, rows in tables.items():
         count = rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")

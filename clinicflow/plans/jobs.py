@@ -23,6 +23,7 @@ from clinicflow.operators import gold as G
 from clinicflow.operators.vocabulary import CODED_TABLES, CONCEPT_IDS, source_concepts, with_concepts
 from clinicflow.plans.layers import BRONZE_TABLES, GOLD_TABLES, TABLE_NAMES, gold_table
 from clinicflow.sinks.export import export_json_tables
+from clinicflow.sinks.releases import Releases
 from clinicflow.sinks.store import TableStore
 from clinicflow.sources.documents import parsed_documents
 from clinicflow.sources.landing import Landing
@@ -233,3 +234,12 @@ def fhir_lakehouse_run(
         tables[RUN_SUMMARY] = summary
         export_json_tables(spark, tables, export_dir, config.batch_id, counted=list(TABLE_NAMES))
     return summary
+
+
+def release_publish_job(
+    spark: SparkSession, landing: Landing, releases: Releases, config: RunConfig, source: str, hash_mode: str = "python"
+) -> DataFrame:
+    """The whole load, published as one release: its tables are written where no reader looks,
+    and replace those of the release before all at once. Returns the run summary."""
+    with releases.publication() as store:
+        return fhir_lakehouse_run(spark, landing, store, config, source, hash_mode=hash_mode)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.schemas import OMOP_SCHEMAS
+from clinicflow.sinks.store import TableStore
 
 
 def _ident(name: str) -> str:
@@ -17,21 +20,49 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_ident(namespace)}{where}")
 
 
+def _is_table(spark: SparkSession, namespace: str, name: str) -> bool:
+    return spark.catalog.getTable(f"{_ident(namespace)}.{_ident(name)}").tableType != "VIEW"
+
+
+def _show(spark: SparkSession, namespace: str, name: str, query: str) -> None:
+    """Makes ``namespace.name`` a view of ``query``. A view is altered in one step; a table that
+    had the name is dropped once the view stands."""
+    full = f"{_ident(namespace)}.{_ident(name)}"
+    if not spark.catalog.tableExists(full):
+        spark.sql(f"CREATE VIEW {full} AS {query}")
+    elif _is_table(spark, namespace, name):
+        aside = f"{_ident(namespace)}.{_ident(name + '_' + uuid.uuid4().hex)}"
+        spark.sql(f"ALTER TABLE {full} RENAME TO {aside}")
+        try:
+            spark.sql(f"CREATE VIEW {full} AS {query}")
+        except Exception:
+            spark.sql(f"ALTER TABLE {aside} RENAME TO {full}")
+            raise
+        spark.sql(f"DROP TABLE {aside}")
+    else:
+        spark.sql(f"ALTER VIEW {full} AS {query}")
+
+
 def publish_tables(
     spark: SparkSession,
     tables: dict[str, DataFrame],
     namespace: str,
     format: str = "parquet",
-    mode: str = "overwrite",
     location: str | None = None,
 ) -> DataFrame:
-    """Store each table as ``namespace.name``, replacing data and schema, and return
-    ``table_name, row_count`` read back from the catalog by name."""
+    """Publish each table as ``namespace.name``, replacing data and schema, and return
+    ``table_name, row_count`` read back from the catalog by name.
+
+    All tables are first written to a new folder under the namespace's location. Only then do the
+    names, which are views, turn to it: a write that fails leaves every earlier table
+    readable, and a table may be computed from its own earlier version. Earlier folders stay."""
     create_namespace(spark, namespace, location)
+    place = (location or spark.catalog.getDatabase(_ident(namespace)).locationUri).rstrip("/")
+    store = TableStore(spark, f"{place}/published-{uuid.uuid4().hex}", format)
     for name, df in tables.items():
-        df.write.mode(mode).format(format).option("overwriteSchema", "true").saveAsTable(
-            f"{_ident(namespace)}.{_ident(name)}"
-        )
+        store.write(name, df)
+    for name in tables:
+        _show(spark, namespace, name, f"SELECT * FROM {format}.{_ident(store.path(name))}")
     parts = [
         spark.table(f"{_ident(namespace)}.{_ident(name)}")
         .agg(F.count(F.lit(1)).alias("row_count"))

@@ -202,17 +202,26 @@ def gold_condition_prevalence_by_patients(condition: DataFrame, latest: DataFram
     )
 
 
-def approx_condition_prevalence_patients(
-    condition: DataFrame, latest: DataFrame, as_of: dt.date, rsd: float = 0.01
-) -> DataFrame:
-    """As ``gold_condition_prevalence_by_patients``, with a HyperLogLog++ estimate of
-    the distinct patients: no exact distinct set of patients is built per group."""
+def condition_patient_sketches(condition: DataFrame, latest: DataFrame, as_of: dt.date, log2_size: int = 14) -> DataFrame:
+    """A HyperLogLog sketch of the known patients per display (kept exactly, NULL its own group) and age
+    group. Sketches of several loads can be stored and put together with ``unionByName``:
+    a patient in more than one of them counts once. A patient whose birth date is corrected between
+    loads counts in both age groups until the older sketches are made anew.
+
+    Each row goes into its sketch as it is, so pass ``latest`` as a stored table: Spark can
+    then split the join of a patient with very many rows."""
     ages = _patients_with_age(latest, as_of).select("patient_id", "age_group")
-    # Distinct pairs: a patient with very many rows is a few rows before the join.
-    pairs = condition.where(_present("patient_id")).select("patient_id", "condition_display").distinct()
-    known = pairs.join(ages, "patient_id")
+    known = condition.where(_present("patient_id")).select("patient_id", "condition_display").join(ages, "patient_id")
     return known.groupBy("condition_display", "age_group").agg(
-        F.approx_count_distinct("patient_id", rsd).cast("double").alias("patient_count_estimate")
+        F.hll_sketch_agg("patient_id", F.lit(log2_size)).alias("patients")
+    )
+
+
+def approx_condition_prevalence_patients(sketches: DataFrame) -> DataFrame:
+    """As ``gold_condition_prevalence_by_patients``, estimated from ``condition_patient_sketches`` of one
+    or more loads. The standard error is below 1 % at the default size."""
+    return sketches.groupBy("condition_display", "age_group").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("patients")).cast("double").alias("patient_count_estimate")
     )
 
 

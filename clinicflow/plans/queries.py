@@ -304,9 +304,11 @@ def gold_condition_prevalence_by_patients(spark: SparkSession, folder: str) -> D
 
 
 def approx_condition_prevalence_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates the known patients per condition and age group from stored sketches."""
     s = _silver(spark, folder)
-    latest = G.latest_patient_record(s["silver_patient"])
-    return G.approx_condition_prevalence_patients(s["silver_condition"], latest, CONFIG.as_of)
+    latest = stored_table(spark, "latest_patient_record", G.latest_patient_record(s["silver_patient"]))
+    sketches = G.condition_patient_sketches(s["silver_condition"], latest, CONFIG.as_of)
+    return G.approx_condition_prevalence_patients(stored_table(spark, "condition_patient_sketches", sketches))
 
 
 gold_encounter_utilization = _table_query("gold_encounter_utilization")

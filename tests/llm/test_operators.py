@@ -72,11 +72,11 @@ def test_overlaps_survive_changed_words_and_spare_others(spark):
     ]
     bench = spark.createDataFrame([(0, items[0]), (0, items[0]), (1, items[1]), (2, items[2]), (3, None), (4, "")], "item_id long, text string")
     found = decontaminate.contaminated(frame(spark, texts), bench).collect()
-    assert {(r.doc_id, r.item_id): (r.overlap_words, r.equal_words) for r in found} == {(0, 0): (14, 14), (1, 1): (36, 32), (6, 0): (14, 14)}
+    assert {(r.doc_id, r.item_id): (r.overlap_words, r.equal_words) for r in found} == {(0, 0): (14, 14), (1, 1): (36, 32), (4, 2): (8, 8), (6, 0): (14, 14)}
     assert next(r.doc_word for r in found if r.doc_id == 1) == 5004
     clean = decontaminate.without_contaminated(frame(spark, texts), bench)
     assert clean.columns == ["doc_id", "text", "fingerprint", "line", "score"]
-    assert {r.doc_id for r in clean.collect()} == {2, 3, 4, 5, None}
+    assert {r.doc_id for r in clean.collect()} == {2, 3, 5, None}
     assert not decontaminate.contaminated(frame(spark, texts), bench.limit(0)).count()
 
 

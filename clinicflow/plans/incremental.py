@@ -85,8 +85,7 @@ def patient_summaries(part: LoadStore, loads: list[int]) -> dict[str, DataFrame]
     missing = [] if not earlier or _is_stored(replace(part, load=max(earlier)), _SUMMARY + "silver_patient") else earlier
     for load in [*missing, part.load]:
         place = replace(part, load=load)
-        for name, rows in summarised(jobs.stored_silver(place)).items():
-            place.write(_SUMMARY + name, rows)
+        place.write_all({_SUMMARY + name: rows for name, rows in summarised(jobs.stored_silver(place)).items()})
     whole = TableStore(part.spark, part.root, part.format)
     return {name: grown_table(whole, _SUMMARY + name, loads) for name in SUMMARISED}
 

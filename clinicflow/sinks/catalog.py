@@ -59,8 +59,7 @@ def publish_tables(
     create_namespace(spark, namespace, location)
     place = (location or spark.catalog.getDatabase(_ident(namespace)).locationUri).rstrip("/")
     store = TableStore(spark, f"{place}/published-{uuid.uuid4().hex}", format)
-    for name, df in tables.items():
-        store.write(name, df)
+    store.write_all(tables)
     for name in tables:
         _show(spark, namespace, name, f"SELECT * FROM {format}.{_ident(store.path(name))}")
     parts = [

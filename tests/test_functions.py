@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.dates import age_group, calendar_date, month_bucket
 from clinicflow.functions.fhir import reference_id
-from clinicflow.functions.hashing import document_hashes
+from clinicflow.functions.hashing import canonical_digests, document_digests, document_hashes
 from clinicflow.functions.json import number, parse_strict
 from clinicflow.functions.keys import stable_key
 from clinicflow.functions.money import as_money, cents, mean_of_cents
@@ -156,3 +156,11 @@ def test_timestamp_literals_ignore_the_session_time_zone(spark):
         assert moment.selectExpr("unix_micros(t)").first()[0] == 1767225600000005
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_digests_of_a_column_are_those_of_each_document(spark):
+    texts = [None, "{", '{"a": 1.50}', '{"b":1,"a":2}', ' {"a":"\\u00e9"}', "[]", bundle_text(), '{"a":0.00001}', '{"resourceType":"Bundle","entry":[]}'] * 70
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").coalesce(1).select("i", canonical_digests("text").alias("found"))
+    found = {row.i: row.found and [None if digest is None else tuple(digest) for digest in row.found] for row in rows.collect()}
+    assert found == dict(enumerate(map(document_digests, texts)))
+    assert found[3][0][1] == '{"b":1,"a":2}' and found[2][0][1] == '{"a":1.50}'

@@ -37,8 +37,10 @@ _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def strip_ws(text: Column) -> Column:
-    """``text`` without leading and trailing white space."""
-    return F.btrim(text, F.lit(WHITESPACE))
+    """``text`` without leading and trailing white space. Looking for it takes time in proportion to the
+    text, so a text with braces at both ends, as most documents are, is left as it is."""
+    bare = text.startswith("{") & text.endswith("}")
+    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
 def is_blank(text: Column) -> Column:
@@ -52,7 +54,9 @@ def try_variant(text: Column) -> Column:
     20 million characters, so texts that may hold one go through ``from_json``, which
     takes a higher limit and is told to be as strict."""
     long_text = F.from_json(text, "variant", LONG_STRINGS)
-    return F.when(F.length(text) >= LONG_TEXT, long_text).otherwise(F.try_parse_json(text))
+    # Bytes are known, characters must be counted; there are never fewer bytes.
+    may_be_long = (F.octet_length(text) >= LONG_TEXT) & (F.length(text) >= LONG_TEXT)
+    return F.when(may_be_long, long_text).otherwise(F.try_parse_json(text))
 
 
 def wrap_for_parse(text: Column, sentinel: str = _SENTINEL_JSON) -> Column:

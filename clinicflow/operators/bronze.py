@@ -181,7 +181,8 @@ def landing_outcome(documents: DataFrame, config: RunConfig, hash_mode: str = "p
         F.lit(config.batch_id).alias("batch_id"),
         "source_file",
         "resource_type",
-        F.when(is_object(F.col("resource")), F.col("resource_id")).alias("resource_id"),
+        # Only an object has a type; asking a value whether it is one goes through all of it.
+        F.when(typed | is_object(F.col("resource")), F.col("resource_id")).alias("resource_id"),
         F.when(typed, F.col("resource_json")).otherwise(bad_text).alias("raw_resource_json"),
         F.when(typed, F.col("raw_hash")).otherwise(F.sha2(bad_text, 256)).alias("raw_hash"),
         F.when(typed, F.lit("parsed")).otherwise(F.lit("rejected")).alias("parse_status"),

@@ -164,3 +164,12 @@ def test_digests_of_a_column_are_those_of_each_document(spark):
     found = {row.i: row.found and [None if digest is None else tuple(digest) for digest in row.found] for row in rows.collect()}
     assert found == dict(enumerate(map(document_digests, texts)))
     assert found[3][0][1] == '{"b":1,"a":2}' and found[2][0][1] == '{"a":1.50}'
+
+
+def test_documents_are_stripped_whatever_their_ends(spark):
+    from clinicflow.functions.json import strip_ws
+
+    texts = ['{"a": 1}', ' {"a": 1}', '{"a": 1}\u00a0', "\t[1] \n", "{", "}", "", " ", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.s for r in rows.select("i", strip_ws(F.col("t")).alias("s")).orderBy("i").collect()]
+    assert got == [None if t is None else t.strip() for t in texts]

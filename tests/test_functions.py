@@ -173,3 +173,9 @@ def test_documents_are_stripped_whatever_their_ends(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = [r.s for r in rows.select("i", strip_ws(F.col("t")).alias("s")).orderBy("i").collect()]
     assert got == [None if t is None else t.strip() for t in texts]
+
+
+def test_small_number_keeps_its_form():
+    [(_, text, written)] = document_digests('{"resourceType":"Observation","value":0.00001}')
+    assert text == '{"resourceType":"Observation","value":0.00001}'
+    assert written is not None

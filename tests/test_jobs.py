@@ -6,16 +6,19 @@ import os
 import tempfile
 
 import pytest
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from clinicflow.config import RunConfig
+from clinicflow.functions.hashing import BATCH_ROWS, DIGEST_TYPE
+from clinicflow.operators import bronze
 from clinicflow.operators.omop import OMOP_SOURCES
 from clinicflow.operators.silver import SOURCE_TYPES
 from clinicflow.plans import jobs
 from clinicflow.plans.layers import build
 from clinicflow.sinks.catalog import create_omop_tables, publish_tables
 from clinicflow.sinks.store import TableStore
-from clinicflow.sources.landing import read_landing_tables
+from clinicflow.sources.landing import Landing, read_landing_tables
 from tests.conftest import data_dir
 from tests.helpers import bag
 
@@ -86,3 +89,21 @@ def test_stored_bronze_and_quarantine_match_lazy(spark, stored):
     stored_tables = jobs.public_tables(store)
     for name in ["bronze_fhir_resources", "bronze_rejected_records", "bronze_ingestion_audit"]:
         assert bag(lazy[name].collect()) == bag(stored_tables[name].collect()), name
+
+
+def test_python_gets_few_documents_at_a_time(spark, scratch_dir, monkeypatch):
+    def batch_sizes(texts: pa.Array) -> pa.Array:
+        size = str(len(texts))
+        return pa.array([[{"hash": size, "json": "{}", "written": None}]] * len(texts), kind)
+
+    kind = pa.list_(pa.struct([("hash", pa.string()), ("json", pa.string()), ("written", pa.string())]))
+    monkeypatch.setattr(bronze, "canonical_digests", F.arrow_udf(batch_sizes, DIGEST_TYPE))
+    line = F.concat(F.lit('{"resourceType":"Patient","id":"'), F.col("id"), F.lit('"}')).alias("line_text")
+    at = F.timestamp_seconds(F.lit(0)).alias("landed_at")
+    lines = spark.range(0, 3000, 1, 1).select(F.lit("a.ndjson").alias("source_file"), F.col("id").cast("int").alias("line_number"), line, at)
+    files = lines.limit(0).select("source_file", F.col("line_text").alias("file_text"), "landed_at")
+    store, before = TableStore(spark, tempfile.mkdtemp(dir=scratch_dir)), spark.conf.get(BATCH_ROWS)
+    jobs.bronze_ingest_job(spark, Landing(lines=lines, files=files), store, RunConfig())
+    sizes = [int(row.raw_hash) for row in jobs.stored_bronze(store).select("raw_hash").collect()]
+    assert len(sizes) == 3000 and max(sizes) <= 500
+    assert spark.conf.get(BATCH_ROWS) == before

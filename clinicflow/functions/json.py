@@ -29,9 +29,8 @@ _MARK = "end-of-document"
 # A JSON string that holds a plain decimal number, such as "7.1" or "-12".
 PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
-# Texts from this length on are parsed with a higher limit for single strings.
-LONG_TEXT = 20_000_000
-LONG_STRINGS = {"maxStringLen": "2147483647", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# ``from_json`` as strict as ``try_parse_json``, but with a higher limit for single strings.
+STRICT = {"maxStringLen": "2147483647", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -50,13 +49,9 @@ def is_blank(text: Column) -> Column:
 
 
 def try_variant(text: Column) -> Column:
-    """``text`` parsed as JSON, NULL if it is not. ``try_parse_json`` refuses strings of
-    20 million characters, so texts that may hold one go through ``from_json``, which
-    takes a higher limit and is told to be as strict."""
-    long_text = F.from_json(text, "variant", LONG_STRINGS)
-    # Bytes are known, characters must be counted; there are never fewer bytes.
-    may_be_long = (F.octet_length(text) >= LONG_TEXT) & (F.length(text) >= LONG_TEXT)
-    return F.when(may_be_long, long_text).otherwise(F.try_parse_json(text))
+    """``text`` parsed as JSON, NULL if it is not. ``try_parse_json`` sets up a new parser for each text, which
+    takes longer than parsing a resource, and refuses strings of 20 million characters."""
+    return F.from_json(text, "variant", STRICT)
 
 
 def wrap_for_parse(text: Column, sentinel: str = _SENTINEL_JSON) -> Column:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
+from clinicflow.functions import hashing
 from clinicflow.functions.dates import age_group, calendar_date, month_bucket
 from clinicflow.functions.fhir import reference_id
 from clinicflow.functions.hashing import canonical_digests, document_digests, document_hashes
@@ -158,6 +160,21 @@ def test_timestamp_literals_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
+def test_documents_share_their_json_decoders(monkeypatch):
+    made = []
+
+    class Counted(json.JSONDecoder):
+        def __init__(self, **options):
+            made.append(options)
+            super().__init__(**options)
+
+    monkeypatch.setattr(json, "JSONDecoder", Counted)
+    digests = hashing._make_document_digests(hashing.WHITESPACE)
+    found = [digests('{"b":%d.50,"a":1}' % n)[0] for n in range(10)]
+    assert [text for _, text, _ in found] == ['{"b":%d.50,"a":1}' % n for n in range(10)]
+    assert len(made) == 2
+
+
 def test_digests_of_a_column_are_those_of_each_document(spark):
     texts = [None, "{", '{"a": 1.50}', '{"b":1,"a":2}', ' {"a":"\\u00e9"}', "[]", bundle_text(), '{"a":0.00001}', '{"resourceType":"Bundle","entry":[]}'] * 70
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").coalesce(1).select("i", canonical_digests("text").alias("found"))

release_publish_job: read Bronze once for the ingestion audit

Symptom: The ingestion audit read all Bronze rows twice, for the counts per type and for those of the whole batch. Publishing two releases and one failed attempt does this three times.
Evidence: At sf0.1 the event log shows 3,110,968 rows read by release_publish_job, 442,200 of them by the audits.
Fix: Count rows per type and file first; both levels are summed from these counts, and Spark reuses their shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 6256 -> 3181 s, shuffle 5.57 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 15.17 -> 15.15 GB, longest task 92 -> 50 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 18845 -> 13783 s, shuffle 35.45 -> 35.69 GB, spill 0.92 -> 0.92 GB, read 90.42 -> 90.35 GB, longest task 146 -> 90 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 3512 -> 3492 s, shuffle 5.57 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 15.17 -> 15.15 GB, longest task 55 -> 81 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -204,10 +204,12 @@ def bronze_rejected_records(documents: DataFrame, config: RunConfig) -> DataFram
 
 def bronze_ingestion_audit(bronze: DataFrame, config: RunConfig) -> DataFrame:
     """One row per resource type with its row count, and the batch-wide distinct file
-    count and resource count repeated on every row."""
-    per_type = bronze.groupBy("batch_id", "resource_type").agg(F.count(F.lit(1)).alias("resource_type_count"))
-    batch = bronze.groupBy("batch_id").agg(
-        F.count_distinct("source_file").alias("source_file_count"), F.count(F.lit(1)).alias("resource_count")
+    count and resource count repeated on every row. Both levels are summed from the rows per type and file, which
+    Spark computes once, so Bronze is read once."""
+    per_file = bronze.groupBy("batch_id", "resource_type", "source_file").agg(F.count(F.lit(1)).alias("file_rows"))
+    per_type = per_file.groupBy("batch_id", "resource_type").agg(F.sum("file_rows").alias("resource_type_count"))
+    batch = per_file.groupBy("batch_id").agg(
+        F.count_distinct("source_file").alias("source_file_count"), F.sum("file_rows").alias("resource_count")
     )
     # One row per batch: a bounded broadcast.
     return per_type.join(F.broadcast(batch), "batch_id").select(

@@ -107,3 +107,13 @@ def test_python_gets_few_documents_at_a_time(spark, scratch_dir, monkeypatch):
     sizes = [int(row.raw_hash) for row in jobs.stored_bronze(store).select("raw_hash").collect()]
     assert len(sizes) == 3000 and max(sizes) <= 500
     assert spark.conf.get(BATCH_ROWS) == before
+
+
+def test_audit_reads_bronze_once(spark, tmp_path):
+    rows = [("b", "f1", "Patient"), ("b", "f1", "Patient"), ("b", "f1", "Claim"), ("b", "f2", "Claim"), ("b", None, "Claim"), ("b", "f3", None)]
+    spark.createDataFrame(rows, "batch_id string, source_file string, resource_type string").write.parquet(f"{tmp_path}/rows")
+    audit = bronze.bronze_ingestion_audit(spark.read.parquet(f"{tmp_path}/rows"), RunConfig())
+    got = {row.resource_type: (row.resource_type_count, row.source_file_count, row.resource_count) for row in audit.collect()}
+    assert got == {"Patient": (2, 3, 6), "Claim": (3, 3, 6), None: (1, 3, 6)}
+    plan = audit._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan

@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clinicflow.config import RunConfig
 from clinicflow.operators.gold import summarised
@@ -22,7 +23,7 @@ from clinicflow.operators.omop import OMOP_TABLES
 from clinicflow.operators.silver import SILVER_TABLES
 from clinicflow.plans import jobs
 from clinicflow.plans.layers import GOLD_TABLES
-from clinicflow.sinks.store import TableStore
+from clinicflow.sinks.store import NO_COLUMNS, TableStore
 from clinicflow.sources.landing import Landing
 
 GROWING = ["bronze_fhir_resources", "bronze_rejected_records", *SILVER_TABLES, *OMOP_TABLES]
@@ -59,17 +60,17 @@ def finished_loads(store: TableStore) -> list[int]:
     return sorted(row[0] for row in store.read(LOADED_FILES).select("load").distinct().collect())
 
 
-def grown_table(store: TableStore, name: str, loads: list[int]) -> DataFrame:
-    """A growing table as the given loads left it."""
-    schema = jobs.PARTITIONED.get(name)
-    rows = store.read(name, f"{schema}, load int" if schema else None)
+def grown_table(store: TableStore, name: str, loads: list[int], schema: str | None = None) -> DataFrame:
+    """A growing table as the given loads left it. ``schema`` may name fewer columns, ``load`` among them."""
+    stored = jobs.PARTITIONED.get(name)
+    rows = store.read(name, schema or (f"{stored}, load int" if stored else None))
     return rows.where(F.col("load").isin(*loads)).drop("load")
 
 
-def gold_tables(store: TableStore, loads: list[int]) -> dict[str, DataFrame]:
-    """The Gold tables as the last of the given loads left them."""
+def gold_tables(store: TableStore, loads: list[int], schema: T.StructType | None = None) -> dict[str, DataFrame]:
+    """The Gold tables as the last of the given loads left them. ``schema`` may name fewer columns."""
     last = LoadStore(store.spark, store.root, store.format, load=max(loads))
-    return {name: last.read(name) for name in GOLD_TABLES}
+    return {name: last.read(name, schema) for name in GOLD_TABLES}
 
 
 def _new_files(landing: Landing, store: TableStore, loads: list[int]) -> DataFrame:
@@ -119,8 +120,8 @@ def table_counts(store: TableStore) -> DataFrame:
     loads = finished_loads(store)
     if not loads:
         return store.spark.createDataFrame([(name, 0) for name in [*GROWING, *GOLD_TABLES]], "table_name string, row_count long")
-    tables = {name: grown_table(store, name, loads) for name in GROWING}
-    tables |= gold_tables(store, loads)
+    tables = {name: grown_table(store, name, loads, "load int") for name in GROWING}
+    tables |= gold_tables(store, loads, NO_COLUMNS)
     counts = None
     for name, rows in tables.items():
         count = rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")

@@ -14,6 +14,10 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+#: The schema for counting rows: it names no column, so Spark need not look one up in the files first.
+NO_COLUMNS = T.StructType([])
 
 #: Tables written at the same time.
 WRITERS = 4
@@ -49,17 +53,17 @@ class TableStore:
         """Replace several tables, none of which is computed from another."""
         write_together(self.spark, self.write, tables)
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
+    def read(self, name: str, schema: str | T.StructType | None = None) -> DataFrame:
         """A stored table; pass ``schema`` for partitioned tables that may be empty."""
         reader = self.spark.read.format(self.format)
-        if schema:
+        if schema is not None:
             reader = reader.schema(schema)
         return reader.load(self.path(name))
 
     def counts(self, names: list[str], schemas: dict[str, str] | None = None) -> DataFrame:
         """``table_name, row_count`` of stored tables, as one lazy union."""
         schemas = schemas or {}
-        parts = [self.read(n, schemas.get(n)).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n in names]
+        parts = [self.read(n, schemas.get(n, NO_COLUMNS)).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n in names]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

@@ -27,3 +27,16 @@ def test_failed_table_is_reported_after_the_others_are_written(spark, tmp_path):
     with pytest.raises(Exception, match="made up"):
         store.write_all({"bad": numbers.selectExpr("raise_error('made up')"), "good": numbers, "other": numbers.limit(2)})
     assert [store.read(name).count() for name in ("good", "other")] == [5, 2]
+
+
+def test_counting_looks_up_no_schema(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.write_all({"some": spark.range(5), "none": spark.range(0)})
+    spark.sparkContext.setJobGroup("counting", "")
+    try:
+        counts = store.counts(["some", "none"])
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("counting")
+        assert [tuple(row) for row in counts.collect()] == [("some", 5), ("none", 0)]
+        assert spark.sparkContext.statusTracker().getJobIdsForGroup("counting")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
